@@ -51,67 +51,37 @@ def location_cluster_assign(spark: SparkSession, root: str) -> DataFrame:
                            K.distances(cols, centroids).alias("distances"))
 
 
-def _batched_summaries(homes: DataFrame, fits: dict[tuple[str, int], K.Clustering]) -> DataFrame:
-    """Sizes, centroids and SSE of many clusterings in one pass: each row is labelled by every
-    clustering, exploded to (preset, k, cluster) rows, and aggregated (partially, before the
-    shuffle)."""
-    width = max(len(c.columns) for c in fits.values())
-    labels = []
-    for (preset, k), c in fits.items():
-        coords = [F.col(col) for col in c.columns] + [F.lit(0.0)] * (width - len(c.columns))
-        labels.append(F.struct(F.lit(preset).alias("preset"), F.lit(k).alias("k"),
-                               K.nearest_cluster(c.columns, c.centroids).alias("cluster"),
-                               *[x.alias(f"x{i}") for i, x in enumerate(coords)]))
-    exploded = homes.select(F.explode(F.array(*labels)).alias("l")).select("l.*")
-    aggs = [F.count(F.lit(1)).alias("size")]
-    for i in range(width):
-        aggs += [F.avg(f"x{i}").alias(f"m{i}"), F.var_pop(f"x{i}").alias(f"v{i}")]
-    return exploded.groupBy("preset", "k", "cluster").agg(*aggs)
-
-
-def sweep(homes: DataFrame, ks, rounds: int = 3) -> tuple[dict, list]:
-    """Fit every preset for every k, then settle all fits together with batched Lloyd steps."""
-    fits: dict[tuple[str, int], K.Clustering] = {}
-    for preset, (cols, _) in P.CLUSTER_PRESETS.items():
-        for k, c in K.elbow(homes, _scaled(cols), list(ks), P.KMEANS_SEED).items():
-            fits[(preset, k)] = c
-    rows = []
-    for _ in range(rounds):
-        rows = _batched_summaries(homes, fits).collect()
-        moved = False
-        for r in rows:
-            c = fits[(r["preset"], r["k"])]
-            mean = [float(r[f"m{i}"]) for i in range(len(c.columns))]
-            if mean != c.centroids[r["cluster"]]:
-                moved = True
-                c.centroids[r["cluster"]] = mean
-        if not moved:
-            break
-    return fits, rows
+ELBOW_STARTS = 3
+PRESET_STARTS = 3
+
+
+def sweep(homes: DataFrame, ks, starts: int = ELBOW_STARTS) -> dict[tuple[str, int], K.Clustering]:
+    """Every preset at every k, each from several seeds, fitted together in one batch."""
+    specs = [K.ModelSpec((preset, k), tuple(_scaled(cols)), k, P.KMEANS_SEED)
+             for preset, (cols, _) in P.CLUSTER_PRESETS.items() for k in ks]
+    return K.best_of_starts(homes, specs, P.KEYS, starts)
 
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
-    """Within-cluster squared error for k = 2..19 for each clustering preset, per cluster."""
+    """Within-cluster squared error for k = 2..19 for each clustering preset, per cluster.
+
+    All 72 (preset, k) models, each from several seeds, are fitted in one batch; the reported
+    centroids, sizes and errors come from one more shared pass over the final assignment.
+    """
     cols = sorted({c for cs, _ in P.CLUSTER_PRESETS.values() for c in cs})
     homes = scaled_for_clustering(spark, root, cols)
-    fits, _ = sweep(homes, P.ELBOW_K_RANGE)
-    summary = _batched_summaries(homes, fits)
-    width = max(len(cs) for cs, _ in P.CLUSTER_PRESETS.values())
-    dims = F.create_map(*[x for p, (cs, _) in P.CLUSTER_PRESETS.items() for x in (F.lit(p), F.lit(len(cs)))])
-    n_dims = dims[F.col("preset")]
-    centroid = F.slice(F.array(*[F.col(f"m{i}") for i in range(width)]), 1, n_dims)
-    sse = sum((F.when(F.lit(i) < n_dims, F.col(f"v{i}")).otherwise(F.lit(0.0)) for i in range(width)),
-              F.lit(0.0)) * F.col("size")
-    return summary.select("preset", F.col("k").cast("int"), F.col("cluster").cast("int"),
-                          centroid.alias("centroid"), F.col("size").cast("long"), sse.alias("sse"))
-
-
-def fit_presets(homes: DataFrame) -> dict[str, K.Clustering]:
-    """Each preset fitted at its chosen k on ``homes`` (scaled columns), settled by Lloyd steps."""
-    out = {}
-    for preset, (cols, k) in P.CLUSTER_PRESETS.items():
-        out[preset] = K.refine(homes, K.fit_kmeans(homes, _scaled(cols), k, P.KMEANS_SEED))
-    return out
+    fits = sweep(homes, P.ELBOW_K_RANGE)
+    rows = [(r["name"][0], r["name"][1], r["cluster"], r["centroid"], r["size"], r["sse"])
+            for r in K.batched_summary(homes, fits, P.KEYS)]
+    return spark.createDataFrame(rows, "preset string, k int, cluster int, centroid array<double>, "
+                                       "size bigint, sse double")
+
+
+def fit_presets(homes: DataFrame, starts: int = PRESET_STARTS) -> dict[str, K.Clustering]:
+    """Each preset fitted at its chosen k on ``homes`` (scaled columns); all presets in one batch."""
+    specs = [K.ModelSpec(preset, tuple(_scaled(cols)), k, P.KMEANS_SEED)
+             for preset, (cols, k) in P.CLUSTER_PRESETS.items()]
+    return K.best_of_starts(homes, specs, P.KEYS, starts)
 
 
 def preset_labels(homes: DataFrame, fits: dict[str, K.Clustering]) -> DataFrame:
