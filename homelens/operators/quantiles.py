@@ -74,7 +74,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         counts = (long.groupBy(*by, "__col").agg(F.count(F.lit(1)).alias("n")).collect())
         n_of = {(tuple(r[b] for b in by), r["__col"]): r["n"] for r in counts}
         if not n_of:
-            return _assemble(by, columns, probs, {}, [])
+            return _assemble(by, columns, probs, {}, {})
         largest = max(n_of.values())
         accuracy = int(min(_MAX_ACCURACY, max(_MIN_ACCURACY, largest // 50_000)))
         margin = 3.0 / accuracy

@@ -71,20 +71,27 @@ def levene_median(df: DataFrame, group: str, value: str, by: Sequence[str] = ())
     return anova_oneway(centred, group, "__dev", by)
 
 
+# Distinct values per rank range: ranges are sized so that one window task stays small.
+VALUES_PER_RANGE = 1_000_000
+
+
 def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = (),
-                   buckets: int = 64) -> dict[tuple, dict]:
+                   buckets: int | None = None) -> dict[tuple, dict]:
     """Kruskal-Wallis H test with average ranks for ties and the tie correction.
 
     Ranks are global within each ``by`` key, yet no task sees all values: values are counted
     per (value, group), the distinct values are cut into ``buckets`` ranges at approximate
     quantiles, each range's total gives a prefix offset, and a running sum within each range
-    (a window partitioned by range) finishes the count of smaller values.
+    (a window partitioned by range) finishes the count of smaller values. Without ``buckets``
+    the number of ranges grows with the number of distinct values.
     """
     by = list(by)
     present = df.filter(F.col(value).isNotNull() & F.col(group).isNotNull()).select(*by, group, F.col(value).cast("double").alias("__v"))
     per_value_group = present.groupBy(*by, "__v", group).agg(F.count(F.lit(1)).alias("__c"))
     per_value = per_value_group.groupBy(*by, "__v").agg(F.sum("__c").alias("__t")).persist()
     try:
+        if buckets is None:
+            buckets = max(64, per_value.count() // VALUES_PER_RANGE + 1)
         probs = [i / buckets for i in range(1, buckets)]
         cuts = sorted({r["value"] for r in approx_quantiles(per_value, ["__v"], probs) if r["value"] is not None})
         splits = [float("-inf")] + cuts + [float("inf")]
