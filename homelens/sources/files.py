@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_SUCCESS"
@@ -23,10 +24,13 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
 }
+# A quoted empty field is an empty string, an unquoted one a NULL. The reader would turn both
+# into NULL, so a quoted empty field is first read as this marker and then mapped back to "".
+EMPTY_TEXT_MARKER = "\u0001"
 CSV_READ_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_TEXT_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
@@ -98,4 +102,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header line and a declared schema (no inference pass)."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return raw.withColumns({c: F.when(F.col(c) == F.lit(EMPTY_TEXT_MARKER), F.lit("")).otherwise(F.col(c))
+                            for c in text})

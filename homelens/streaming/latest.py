@@ -26,7 +26,8 @@ def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     untouched = current.join(touched, on="parcelid", how="left_anti")
     candidates = current.join(touched, on="parcelid", how="left_semi").unionByName(fresh)
     latest = latest_per_key(candidates, "parcelid", "transactiondate").dropDuplicates(["parcelid", "id"])
-    return untouched.unionByName(latest.select(*untouched.columns))
+    order = ["id", "parcelid", "logerror", "transactiondate"]
+    return untouched.select(*order).unionByName(latest.select(*order))
 
 
 def upsert_batch(table_root: str):
