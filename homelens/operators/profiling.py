@@ -3,6 +3,7 @@ levels or groups, never by rows."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,23 +166,42 @@ def group_profile(df: DataFrame, group: str, columns: Sequence[str]) -> DataFram
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every pair (col_a after col_b in ``columns`` order) over pairwise-complete rows.
 
-    One aggregate of ``regr_*`` sums for all pairs; r is NULL for a constant column or fewer
-    than two complete rows.
+    Two aggregates. The first gives each column's count and mean. In the second, a pair of
+    complete columns needs one sum of products centred on those exact means (plus one sum of
+    squares per column); only a pair touching a column with gaps uses the heavier ``regr_*``
+    sums over its own complete rows. r is NULL for a constant column or fewer than two rows.
     """
     spark = df.sparkSession
+    columns = list(columns)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
     if not pairs:
         return spark.createDataFrame([], "col_a string, col_b string, r double")
-    aggs = []
+    x = {c: F.col(c).cast("double") for c in columns}
+    first = df.agg(F.count(F.lit(1)).alias("__rows"),
+                   *[F.count(x[c]).alias(f"n{i}") for i, c in enumerate(columns)],
+                   *[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+    rows = first["__rows"]
+    complete = {c for i, c in enumerate(columns) if first[f"n{i}"] == rows}
+    mean = {c: first[f"m{i}"] for i, c in enumerate(columns)}
+    centred = {c: x[c] - F.lit(mean[c]) for c in complete if mean[c] is not None}
+    aggs = [F.sum(centred[c] * centred[c]).alias(f"ss{columns.index(c)}") for c in centred]
     for k, (a, b) in enumerate(pairs):
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxy(y, x).alias(f"sxy{k}"),
-                 F.regr_sxx(y, x).alias(f"sxx{k}"), F.regr_syy(y, x).alias(f"syy{k}")]
-    wide = df.agg(*aggs)
-    structs = []
+        if a in centred and b in centred:
+            aggs.append(F.sum(centred[a] * centred[b]).alias(f"sxy{k}"))
+        else:
+            aggs += [F.regr_count(x[a], x[b]).alias(f"n{k}"), F.regr_sxy(x[a], x[b]).alias(f"sxy{k}"),
+                     F.regr_sxx(x[a], x[b]).alias(f"sxx{k}"), F.regr_syy(x[a], x[b]).alias(f"syy{k}")]
+    # One row of sums, bounded by the number of column pairs; r is finished from it.
+    wide = df.agg(*aggs).first()
+    out = []
     for k, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & (denom > 0),
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"sxy{k}") / denom)))
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("p")).select("p.col_a", "p.col_b", "p.r")
+        if a in centred and b in centred:
+            n, sxx, syy = rows, wide[f"ss{columns.index(b)}"], wide[f"ss{columns.index(a)}"]
+        else:
+            n, sxx, syy = wide[f"n{k}"], wide[f"sxx{k}"], wide[f"syy{k}"]
+        sxy = wide[f"sxy{k}"]
+        r = None
+        if n is not None and n >= 2 and sxx is not None and syy is not None and sxx * syy > 0:
+            r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
+        out.append((a, b, r))
+    return spark.createDataFrame(out, "col_a string, col_b string, r double")

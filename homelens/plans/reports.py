@@ -85,8 +85,11 @@ def county_group_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of clean-home measurements (strict lower triangle)."""
-    homes = housing.clean_homes(spark, root)
-    return profiling.correlation_pairs(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
+    homes = housing.clean_homes(spark, root).persist()
+    try:
+        return profiling.correlation_pairs(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
+    finally:
+        homes.unpersist()
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
