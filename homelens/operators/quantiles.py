@@ -10,7 +10,8 @@ an exact quantile takes two passes instead:
    around every wanted rank (``percentile_approx``, whose rank error is bounded);
 2. one aggregate counts, per bracket, the values below ``lo`` and each distinct value inside
    ``[lo, hi]``. Only those bracket counts reach the driver; their number is bounded by the
-   sketch's error, not by the data.
+   sketch's error, not by the data. A bracket that could still hold more than
+   ``MAX_BRACKET_VALUES`` distinct values is first narrowed by a finer sketch of its own values.
 
 The driver then walks each short sorted bracket to the wanted order statistics. If a bracket
 missed its rank (possible only through the sketch's probabilistic edge), its margin widens
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 
 _MIN_ACCURACY = 10_000
 _MAX_ACCURACY = 1_000_000
+# Most distinct values of one bracket brought to the driver; wider brackets are narrowed first.
+MAX_BRACKET_VALUES = 50_000
+GRID = 256
+GRID_ACCURACY = 100_000
 
 
 def _long_form(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -82,6 +87,10 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         pending = list(range(len(probs)))
         while pending:
             brackets = _brackets(long, by, probs, pending, accuracy, margin)
+            # Rows a bracket can hold: its probability width plus the sketch's rank error.
+            width = 2 * margin + 2.0 / accuracy
+            bound = {key: math.ceil(width * n_of[key[0]]) + 2 for key in brackets}
+            brackets = _narrow(long, by, probs, brackets, n_of, bound)
             missed = _select_in_brackets(long, by, probs, pending, brackets, n_of, results)
             if not missed:
                 break
@@ -116,21 +125,78 @@ def _brackets(long: DataFrame, by: list[str], probs: list[float], pending: list[
     return out
 
 
-def _select_in_brackets(long: DataFrame, by: list[str], probs: list[float], pending: list[int],
-                        brackets: dict, n_of: dict, results: dict) -> set[int]:
-    """Count values below and inside each bracket, then pick the order statistics."""
-    spark = long.sparkSession
-    table = []
-    for ((g, c), i), (lo, hi) in brackets.items():
-        table.append((*g, c, i, lo, hi))
+def _bounds_frame(long: DataFrame, by: list[str], brackets: dict) -> DataFrame:
+    """One row per (group, column, prob index) bracket: bounded by groups x columns x probs."""
+    table = [(*g, c, i, lo, hi) for ((g, c), i), (lo, hi) in brackets.items()]
     schema = ", ".join([f"`{b}` {t}" for b, t in _by_types(long, by)]
                        + ["`__col` string", "__i int", "__lo double", "__hi double"])
-    bounds = spark.createDataFrame(table, schema=schema)
-    # One row per (group, column, prob): bounded by the number of groups, columns and probs.
-    joined = long.join(F.broadcast(bounds), on=[*by, "__col"], how="inner")
+    return long.sparkSession.createDataFrame(table, schema=schema)
+
+
+def _below_inside() -> tuple:
     below = F.col("__lo").isNotNull() & (F.col("__val") < F.col("__lo"))
     inside = ((F.col("__lo").isNull() | (F.col("__val") >= F.col("__lo")))
               & (F.col("__hi").isNull() | (F.col("__val") <= F.col("__hi"))))
+    return below, inside
+
+
+def _narrow(long: DataFrame, by: list[str], probs: list[float], brackets: dict, n_of: dict,
+            row_bound: dict, max_values: int | None = None, rounds: int = 4) -> dict:
+    """Shrink brackets that may hold more than ``max_values`` distinct values.
+
+    A bracket whose row count bound (from the sketch's error) is already small is left alone,
+    without a pass. Otherwise one aggregate counts each bracket's rows below and its distinct
+    values inside; a wide bracket is cut to the grid cells around its ranks, from a
+    ``GRID``-point sketch of its own values. Each round shrinks a bracket about ``GRID / 3``
+    times; a bracket that cannot shrink (one value repeated) stays as it is.
+    """
+    max_values = MAX_BRACKET_VALUES if max_values is None else max_values
+    open_keys = {key for key in brackets if row_bound[key] > max_values}
+    for _ in range(rounds):
+        if not open_keys:
+            break
+        current = {key: brackets[key] for key in open_keys}
+        joined = long.join(F.broadcast(_bounds_frame(long, by, current)), on=[*by, "__col"], how="inner")
+        below, inside = _below_inside()
+        stats = (joined.groupBy(*by, "__col", "__i")
+                 .agg(F.count_if(below).alias("nb"), F.count_if(inside).alias("ni"),
+                      F.approx_count_distinct(F.when(inside, F.col("__val"))).alias("nd"))
+                 .collect())
+        wide = {}
+        for r in stats:
+            key = ((tuple(r[b] for b in by), r["__col"]), r["__i"])
+            if r["nd"] > max_values:
+                wide[key] = (r["nb"], r["ni"])
+        if not wide:
+            break
+        grid = [j / GRID for j in range(GRID + 1)]
+        sketch = (joined.filter(inside).groupBy(*by, "__col", "__i")
+                  .agg(F.percentile_approx("__val", grid, GRID_ACCURACY).alias("q"))
+                  .collect())
+        progressed = set()
+        for r in sketch:
+            key = ((tuple(r[b] for b in by), r["__col"]), r["__i"])
+            if key not in wide:
+                continue
+            nb, ni = wide[key]
+            pos = probs[key[1]] * (n_of[key[0]] - 1)
+            span = max(ni - 1, 1)
+            rel_lo = (math.floor(pos) - nb) / span
+            rel_hi = (math.ceil(pos) - nb) / span
+            lo = r["q"][max(0, math.floor(rel_lo * GRID) - 1)]
+            hi = r["q"][min(GRID, math.ceil(rel_hi * GRID) + 1)]
+            if (lo, hi) != brackets[key]:
+                brackets[key] = (lo, hi)
+                progressed.add(key)
+        open_keys = progressed
+    return brackets
+
+
+def _select_in_brackets(long: DataFrame, by: list[str], probs: list[float], pending: list[int],
+                        brackets: dict, n_of: dict, results: dict) -> set[int]:
+    """Count values below and inside each bracket, then pick the order statistics."""
+    joined = long.join(F.broadcast(_bounds_frame(long, by, brackets)), on=[*by, "__col"], how="inner")
+    below, inside = _below_inside()
     tallied = (joined.filter(below | inside)
                .withColumn("__key", F.when(below, F.lit(None).cast("double")).otherwise(F.col("__val")))
                .groupBy(*by, "__col", "__i", "__key").agg(F.count(F.lit(1)).alias("cnt"))

@@ -147,3 +147,17 @@ def test_group_means_and_profile(frame):
     assert prof["a"]["y_median"] == pytest.approx(40.0)
     assert prof["b"]["y_std"] == pytest.approx(float(np.std([20, 60, 60], ddof=1)))
     assert not math.isnan(prof["a"]["y_mean"])
+
+
+@pytest.mark.parametrize("values", ["spread", "repeated"])
+def test_exact_quantiles_with_narrowed_brackets(spark, monkeypatch, values):
+    """Brackets forced to narrow (tiny value limit) still give the exact order statistics."""
+    from homelens.operators import quantiles
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_VALUES", 3)
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=5000) if values == "spread" else np.round(rng.normal(size=5000), 1)
+    df = spark.createDataFrame([(float(x),) for x in v], "v double")
+    probs = [0.001, 0.25, 0.5, 0.9, 0.999]
+    q = quantile_lookup(exact_quantiles(df, ["v"], probs))[((), "v")]
+    for p in probs:
+        assert q[p] == pytest.approx(np.quantile(v, p))
