@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homelens.operators import clustering as K
 from homelens.operators import features
+from homelens.operators.quantiles import exact_quantiles, quantile_lookup
 from homelens.plans import housing
 from homelens.plans import presets as P
 
@@ -114,3 +115,28 @@ def cluster_features(spark: SparkSession, root: str) -> DataFrame:
     dummies = {f"{preset}_cluster_{i}": (F.col(f"{preset}_cluster") == i).cast("int")
                for preset, c in fits.items() for i in range(c.k)}
     return out.withColumns(dummies)
+
+
+def cluster_error_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per clustering preset and cluster, on the modelling train rows: rows, mean, exact median,
+    sample deviation, minimum and maximum of estimate error.
+
+    The four presets are fitted on the train rows (as for the cluster features); every train row
+    is then labelled once per preset and all groups are summarised in one grouped aggregate.
+    """
+    from homelens.plans.models import split_and_scale
+
+    train = split_and_scale(spark, root).filter(F.col("split") == "train")
+    fits = fit_presets(train)
+    labels = preset_labels(train, fits)
+    stats = labels.groupBy("preset", "cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean"),
+        F.stddev_samp("logerror").alias("std"), F.min("logerror").alias("min"),
+        F.max("logerror").alias("max"))
+    medians = quantile_lookup(exact_quantiles(labels, ["logerror"], [0.5], by=["preset", "cluster"]),
+                              by=["preset", "cluster"])
+    # One row per (preset, cluster): bounded by the presets' k.
+    median_rows = spark.createDataFrame([(g[0], g[1], v.get(0.5)) for (g, _), v in medians.items()],
+                                        "preset string, cluster int, median double")
+    return (stats.join(F.broadcast(median_rows), on=["preset", "cluster"], how="left")
+            .select("preset", F.col("cluster").cast("int"), "n", "mean", "median", "std", "min", "max"))

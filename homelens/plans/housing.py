@@ -7,11 +7,15 @@ and in :mod:`homelens.plans.presets`; the operators they drive are general.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.operators import cleaning, features, relational
 from homelens.plans import presets as P
+from homelens.session import scratch_path
+from homelens.sources.files import write_and_read
 from homelens.sources.tables import read_table
 
 
@@ -121,13 +125,15 @@ def county_subset(spark: SparkSession, root: str, county: str = "LA") -> DataFra
     return cleaning.segment_subset(clean_homes(spark, root), county, 1, drop=others)
 
 
-def wrangle_properties(spark: SparkSession, root: str) -> DataFrame:
+def wrangle_properties(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The full cleaning job, step by step, ending with the seeded exploration split.
 
     extract -> drop unused columns -> single-unit homes with rooms -> drop sparse columns and
     then sparse rows (60% completeness) -> county indicators and derived features -> outlier
     bounds -> complete rows -> exploration split (train / validate / test, seed 123).
     Imputation after the split would change nothing here, because incomplete rows are gone.
+    The split table is written (to ``output``, or under the session's checkpoint folder) and
+    returned as read back from storage.
     """
     extract = property_extract(spark, root)
     trimmed = extract.drop(*[c for c in P.UNUSED_COLUMNS if c not in P.ID_COLUMNS])
@@ -139,4 +145,6 @@ def wrangle_properties(spark: SparkSession, root: str) -> DataFrame:
     bounded = cleaning.filter_bounds(derived, P.OUTLIER_BOUNDS)
     kept = [c for c in P.CLEAN_COLUMNS if c in bounded.columns]
     complete = bounded.select(*kept).dropna(how="any")
-    return features.three_way_split(complete, P.EXPLORATION_SPLIT, keys=P.KEYS)
+    split = features.three_way_split(complete, P.EXPLORATION_SPLIT, keys=P.KEYS)
+    path = output or scratch_path(spark, f"wrangled_split_{uuid.uuid4().hex}")
+    return write_and_read(split, path)

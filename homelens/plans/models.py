@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -176,13 +178,13 @@ def _ordered_location_clustering(clustering):
     return clustering
 
 
-def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the baseline and six regression models on train; rank them by RMSE on each split.
+def comparison_models(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, regression.LinearFit]]:
+    """The modelling design table (every split) and the seven models fitted on its train rows.
 
     Location clusters (k 4, seed 13) are fitted on scaled train coordinates; set 1 is the row's
     location centroid and scaled age, set 2 the indicators of the southernmost and
     northernmost location clusters, scaled floor area and scaled county code. Every model is
-    fitted from train moments; all splits are then scored in one aggregate.
+    fitted from train moments. The baseline is a model with only an intercept (the train mean).
     """
     frame = split_and_scale(spark, root)
     loc_cols = ["latitude_scaled", "longitude_scaled"]
@@ -215,15 +217,25 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     m1 = regression.moments(train_design, SET1, "logerror")[()]
     m2 = regression.moments(train_design, set2, "logerror")[()]
     mp = regression.moments(train_design, poly_names, "logerror", centred=False)[()]
-    preds = {
-        "baseline": F.lit(m1.y_mean),
-        "ols_set1": regression.least_squares(m1).prediction(),
-        "ols_set2": regression.least_squares(m2).prediction(),
-        "poly_set2": regression.least_squares(mp).prediction(),
-        "lasso_set1": regression.lasso_unit_norm(m1, P.LASSO_ALPHA).prediction(),
-        "ridge_set1": regression.ridge(m1, P.RIDGE_ALPHA).prediction(),
-        "ridge_set2": regression.ridge(m2, P.RIDGE_ALPHA).prediction(),
+    fits = {
+        "baseline": regression.LinearFit([], np.zeros(0), m1.y_mean),
+        "ols_set1": regression.least_squares(m1),
+        "ols_set2": regression.least_squares(m2),
+        "poly_set2": regression.least_squares(mp),
+        "lasso_set1": regression.lasso_unit_norm(m1, P.LASSO_ALPHA),
+        "ridge_set1": regression.ridge(m1, P.RIDGE_ALPHA),
+        "ridge_set2": regression.ridge(m2, P.RIDGE_ALPHA),
     }
+    return design, fits
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the baseline and six regression models on train; rank them by RMSE on each split.
+
+    All splits are scored in one aggregate; ranks average ties, rounded half to even.
+    """
+    design, fits = comparison_models(spark, root)
+    preds = {name: fit.prediction() for name, fit in fits.items()}
     scores = design.groupBy("split").agg(*[regression.rmse_expr("logerror", e).alias(name)
                                            for name, e in preds.items()])
     pairs = F.array(*[F.struct(F.lit(n).alias("model"), F.col(n).alias("rmse")) for n in preds])
@@ -239,3 +251,16 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("__t", F.count(F.lit(1)).over(w_tie))
             .withColumn("rank", F.bround(F.col("__r") + (F.col("__t") - 1) / 2.0, 0).cast("int"))
             .select("split", "model", "rmse", "rank"))
+
+
+def model_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Intercept and coefficient of every term of each compared model, as fitted on train rows.
+
+    The polynomial model has no separate intercept: its bias term carries it.
+    """
+    _, fits = comparison_models(spark, root)
+    rows = []
+    for model, fit in fits.items():
+        intercept = None if model == "poly_set2" else "intercept"
+        rows += [(model, term, coefficient) for term, coefficient in fit.terms(intercept)]
+    return spark.createDataFrame(rows, "model string, term string, coefficient double")

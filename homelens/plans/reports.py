@@ -134,3 +134,15 @@ def impute_after_split(spark: SparkSession, root: str) -> DataFrame:
                                         mode=P.TRAIN_MODE, per_split_mean=P.SPLIT_MEAN)
     return filled.select("id", "prediction_id", "split", *P.TRAIN_MEDIAN,
                          F.col("yearbuilt").cast("int").alias("yearbuilt"), *P.SPLIT_MEAN)
+
+
+def target_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each clean-home measurement with estimate error on the train rows
+    of the exploration split (seed 123)."""
+    homes = features.three_way_split(housing.clean_homes(spark, root), P.EXPLORATION_SPLIT, keys=P.KEYS)
+    train = homes.filter(F.col("split") == "train")
+    cols = [c for c in numeric_columns(homes, exclude=P.ID_COLUMNS) if c != "logerror"]
+    row = train.agg(*[F.corr(F.col(c).cast("double"), F.col("logerror")).alias(f"r{i}")
+                      for i, c in enumerate(cols)]).first()
+    rows = [(c, row[f"r{i}"]) for i, c in enumerate(cols)]
+    return spark.createDataFrame(rows, "column_name string, r double")
