@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from homelens.operators import chart_data
 from homelens.plans import housing
 from homelens.plans import presets as P
+from homelens.session import cached
 
 
 def target_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Density histogram of estimate error (Freedman-Diaconis width, at most 50 bins)."""
-    return chart_data.histogram(housing.clean_homes(spark, root).persist(), "logerror", max_bins=50)
+    with cached(housing.clean_homes(spark, root)) as homes:
+        return chart_data.histogram(homes, "logerror", max_bins=50)
 
 
 def target_kernel_density(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian kernel density of estimate error at 100 grid points."""
-    return chart_data.kernel_density(housing.clean_homes(spark, root).persist(), "logerror", points=100)
+    with cached(housing.clean_homes(spark, root)) as homes:
+        return chart_data.kernel_density(homes, "logerror", points=100)
 
 
 def county_boxplot_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot figures of estimate error per county."""
-    return chart_data.boxplot_stats(housing.clean_homes(spark, root).persist(), "fips", "logerror")
+    with cached(housing.clean_homes(spark, root)) as homes:
+        return chart_data.boxplot_stats(homes, "fips", "logerror")
 
 
 def county_mean_interval(spark: SparkSession, root: str) -> DataFrame:
@@ -32,8 +36,8 @@ def county_mean_interval(spark: SparkSession, root: str) -> DataFrame:
 
 def location_scatter_bins(spark: SparkSession, root: str) -> DataFrame:
     """Homes binned by latitude and longitude (100 x 100 over the full ranges) per county."""
-    binned = chart_data.scatter_bins(housing.clean_homes(spark, root).persist(), "latitude", "longitude",
-                                     "logerror", "fips", bins=100)
+    with cached(housing.clean_homes(spark, root)) as homes:
+        binned = chart_data.scatter_bins(homes, "latitude", "longitude", "logerror", "fips", bins=100)
     return binned.select("fips", F.col("__xb").alias("lat_bin"), F.col("__yb").alias("lon_bin"), "rows",
                          F.col("__mean").alias("mean_logerror"))
 

@@ -16,7 +16,7 @@ from homelens.operators.clustering import assign, fit_kmeans, refine
 from homelens.operators.quantiles import exact_quantiles
 from homelens.plans import housing
 from homelens.plans import presets as P
-from homelens.session import scratch_path
+from homelens.session import cached, scratch_path
 from homelens.sources.files import write_and_read
 
 TERM_SCHEMA = "term string, coefficient double"
@@ -63,8 +63,8 @@ def polynomial_features(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_model(spark: SparkSession, root: str) -> DataFrame:
     """RMSE of predicting every clean home's estimate error by the mean (the population deviation)."""
-    homes = housing.clean_homes(spark, root).persist()
-    median = exact_quantiles(homes, ["logerror"], [0.5])[0]["value"]
+    with cached(housing.clean_homes(spark, root)) as homes:
+        median = exact_quantiles(homes, ["logerror"], [0.5])[0]["value"]
     return homes.agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_logerror"),
                      F.lit(median).cast("double").alias("median_logerror"),
                      F.stddev_pop("logerror").alias("rmse"))
@@ -152,8 +152,8 @@ def r2_score(spark: SparkSession, root: str) -> DataFrame:
 
 def county_models(spark: SparkSession, root: str) -> DataFrame:
     """A separate least-squares model per county: one grouped moment pass, one solve per county."""
-    homes = housing.clean_homes(spark, root).persist()
-    per_county = regression.moments(homes, P.COUNTY_MODEL_FEATURES, "logerror", by=["fips"])
+    with cached(housing.clean_homes(spark, root)) as homes:
+        per_county = regression.moments(homes, P.COUNTY_MODEL_FEATURES, "logerror", by=["fips"])
     rows = []
     for (fips,), m in sorted(per_county.items()):
         fit = regression.least_squares(m)

@@ -10,6 +10,7 @@ from homelens.operators import cleaning, features, profiling, relational
 from homelens.operators.quantiles import approx_quantiles
 from homelens.plans import housing
 from homelens.plans import presets as P
+from homelens.session import cached
 from homelens.sources.tables import read_deduplicated
 
 
@@ -35,14 +36,14 @@ def extract_table_info(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each clean-home measurement."""
-    homes = housing.clean_homes(spark, root).persist()
-    return profiling.describe(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
+    with cached(housing.clean_homes(spark, root)) as homes:
+        return profiling.describe(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
 
 
 def approximate_describe(spark: SparkSession, root: str) -> DataFrame:
     """Exact counts and moments with sketch quartiles for every numeric extract column (large inputs)."""
-    extract = housing.property_extract(spark, root).persist()
-    return profiling.describe(extract, numeric_columns(extract, exclude=P.ID_COLUMNS), approximate=True)
+    with cached(housing.property_extract(spark, root)) as extract:
+        return profiling.describe(extract, numeric_columns(extract, exclude=P.ID_COLUMNS), approximate=True)
 
 
 def approximate_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -67,8 +68,8 @@ def landuse_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def column_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles and IQR of every numeric prepared-home column."""
-    homes = housing.prepare_properties(spark, root).persist()
-    return profiling.column_quantiles(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
+    with cached(housing.prepare_properties(spark, root)) as homes:
+        return profiling.column_quantiles(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
 
 
 def county_group_means(spark: SparkSession, root: str) -> DataFrame:
@@ -79,17 +80,14 @@ def county_group_means(spark: SparkSession, root: str) -> DataFrame:
 
 def county_group_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean, median, sample deviation, min and max of rooms and coordinates per county."""
-    homes = housing.clean_homes(spark, root).persist()
-    return profiling.group_profile(homes, "fips", ["bedroomcnt", "bathroomcnt", "latitude", "longitude"])
+    with cached(housing.clean_homes(spark, root)) as homes:
+        return profiling.group_profile(homes, "fips", ["bedroomcnt", "bathroomcnt", "latitude", "longitude"])
 
 
 def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every pair of clean-home measurements (strict lower triangle)."""
-    homes = housing.clean_homes(spark, root).persist()
-    try:
+    with cached(housing.clean_homes(spark, root)) as homes:
         return profiling.correlation_pairs(homes, numeric_columns(homes, exclude=P.ID_COLUMNS))
-    finally:
-        homes.unpersist()
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -99,25 +97,25 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def upper_outlier_distance(spark: SparkSession, root: str) -> DataFrame:
     """How far each prepared home's total tax value lies above Q3 + 1.5 IQR."""
-    homes = housing.prepare_properties(spark, root).persist()
-    fence = cleaning.upper_fences(homes, ["taxvaluedollarcnt"], P.FENCE_K)["taxvaluedollarcnt"]
+    with cached(housing.prepare_properties(spark, root)) as homes:
+        fence = cleaning.upper_fences(homes, ["taxvaluedollarcnt"], P.FENCE_K)["taxvaluedollarcnt"]
     return homes.select("id", "prediction_id", "taxvaluedollarcnt",
                         cleaning.outlier_distance("taxvaluedollarcnt", fence).alias("outlier_distance"))
 
 
 def upper_outlier_columns(spark: SparkSession, root: str) -> DataFrame:
     """An upper-outlier distance column for every numeric prepared-home column."""
-    homes = housing.prepare_properties(spark, root).persist()
-    cols = numeric_columns(homes, exclude=P.ID_COLUMNS)
-    flagged = cleaning.add_upper_outlier_columns(homes, cols, P.FENCE_K)
+    with cached(housing.prepare_properties(spark, root)) as homes:
+        cols = numeric_columns(homes, exclude=P.ID_COLUMNS)
+        flagged = cleaning.add_upper_outlier_columns(homes, cols, P.FENCE_K)
     return flagged.select("id", "prediction_id", *[f"{c}_outliers" for c in cols])
 
 
 def impute_by_strategy(spark: SparkSession, root: str) -> DataFrame:
     """Prepared homes with gaps filled from whole-table medians, means and rounded means."""
-    homes = housing.prepare_properties(spark, root).persist()
-    filled = cleaning.impute_by_strategy(homes, P.WHOLE_TABLE_MEDIAN, P.WHOLE_TABLE_MEAN,
-                                         P.WHOLE_TABLE_ROUNDED_MEAN)
+    with cached(housing.prepare_properties(spark, root)) as homes:
+        filled = cleaning.impute_by_strategy(homes, P.WHOLE_TABLE_MEDIAN, P.WHOLE_TABLE_MEAN,
+                                             P.WHOLE_TABLE_ROUNDED_MEAN)
     return filled.select("id", "prediction_id", *P.WHOLE_TABLE_MEDIAN, *P.WHOLE_TABLE_MEAN,
                          *P.WHOLE_TABLE_ROUNDED_MEAN)
 
@@ -129,9 +127,9 @@ def impute_after_split(spark: SparkSession, root: str) -> DataFrame:
     so there are gaps to fill.
     """
     homes = housing.add_home_features(housing.prepare_properties(spark, root))
-    split = features.three_way_split(homes, P.EXPLORATION_SPLIT, keys=P.KEYS).persist()
-    filled = cleaning.impute_from_train(split, "split", "train", median=P.TRAIN_MEDIAN,
-                                        mode=P.TRAIN_MODE, per_split_mean=P.SPLIT_MEAN)
+    with cached(features.three_way_split(homes, P.EXPLORATION_SPLIT, keys=P.KEYS)) as split:
+        filled = cleaning.impute_from_train(split, "split", "train", median=P.TRAIN_MEDIAN,
+                                            mode=P.TRAIN_MODE, per_split_mean=P.SPLIT_MEAN)
     return filled.select("id", "prediction_id", "split", *P.TRAIN_MEDIAN,
                          F.col("yearbuilt").cast("int").alias("yearbuilt"), *P.SPLIT_MEAN)
 

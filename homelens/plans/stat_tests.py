@@ -8,14 +8,15 @@ from homelens.operators import stat_tests as H
 from homelens.plans import housing
 from homelens.plans import presets as P
 from homelens.plans.clusters import fit_presets, preset_labels, scaled_for_clustering
+from homelens.session import cached
 
 ALPHA = 0.05
 _TESTS = {"anova": H.anova_oneway, "levene": H.levene_median, "kruskal": H.kruskal_wallis}
 
 
 def _county_test(spark: SparkSession, root: str, test: str) -> DataFrame:
-    homes = housing.clean_homes(spark, root).persist()
-    result = _TESTS[test](homes, "fips", "logerror")
+    with cached(housing.clean_homes(spark, root)) as homes:
+        result = _TESTS[test](homes, "fips", "logerror")
     rows = H.decision_rows(result, test, ALPHA)
     return spark.createDataFrame(rows, f"test string, {H.TEST_SCHEMA}")
 
@@ -41,9 +42,12 @@ def cluster_hypothesis_tests(spark: SparkSession, root: str) -> DataFrame:
     by every clustering, exploded once, and each test groups by preset."""
     cols = sorted({c for cs, _ in P.CLUSTER_PRESETS.values() for c in cs})
     homes = scaled_for_clustering(spark, root, cols)
-    fits = fit_presets(homes)
-    labelled = preset_labels(homes, fits).persist()
-    rows = []
-    for name, test in _TESTS.items():
-        rows += H.decision_rows(test(labelled, "cluster", "logerror", by=["preset"]), name, ALPHA)
+    try:
+        fits = fit_presets(homes)
+        rows = []
+        with cached(preset_labels(homes, fits)) as labelled:
+            for name, test in _TESTS.items():
+                rows += H.decision_rows(test(labelled, "cluster", "logerror", by=["preset"]), name, ALPHA)
+    finally:
+        homes.unpersist()
     return spark.createDataFrame(rows, f"preset string, test string, {H.TEST_SCHEMA}")

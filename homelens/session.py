@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution (coalescing, skew-join splitting),
 # UTC dates, and Arrow transfers for the few pandas hand-offs.
@@ -59,3 +61,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, name)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted for the passes inside the block and released after it.
+
+    A lazy result built inside the block stays valid afterwards: when it runs, its rows are
+    recomputed from the sources instead of read from the released cache.
+    """
+    kept = df.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
