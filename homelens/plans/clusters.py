@@ -15,7 +15,8 @@ LOCATION = ["latitude", "longitude"]
 
 
 def scaled_for_clustering(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Clean homes with ``<col>_scaled`` min-max columns fitted over all rows; persisted for the fits."""
+    """Clean homes with ``<col>_scaled`` min-max columns fitted over all rows; persisted for the
+    fits (the caller unpersists)."""
     homes = housing.clean_homes(spark, root)
     return features.min_max_scale(homes, columns).persist()
 
@@ -32,7 +33,10 @@ def fit_location(homes: DataFrame, k: int = 4) -> K.Clustering:
 def location_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """k-means (k 4, seed 13) on scaled latitude and longitude: each cluster's centroid, size and SSE."""
     homes = scaled_for_clustering(spark, root, LOCATION)
-    clustering = fit_location(homes)
+    try:
+        clustering = fit_location(homes)
+    finally:
+        homes.unpersist()
     summary = K.cluster_summary(homes, clustering)
     return summary.select("cluster", F.col("centroid")[0].alias("centroid_latitude"),
                           F.col("centroid")[1].alias("centroid_longitude"), "size", "sse")
@@ -41,7 +45,10 @@ def location_kmeans(spark: SparkSession, root: str) -> DataFrame:
 def location_cluster_assign(spark: SparkSession, root: str) -> DataFrame:
     """Every clean home with its nearest location centroid, that centroid, and all its distances."""
     homes = scaled_for_clustering(spark, root, LOCATION)
-    clustering = fit_location(homes)
+    try:
+        clustering = fit_location(homes)
+    finally:
+        homes.unpersist()
     cols = _scaled(LOCATION)
     centroids = clustering.centroids
     labelled = K.assign(homes, clustering, "cluster")
@@ -71,9 +78,12 @@ def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
     """
     cols = sorted({c for cs, _ in P.CLUSTER_PRESETS.values() for c in cs})
     homes = scaled_for_clustering(spark, root, cols)
-    fits = sweep(homes, P.ELBOW_K_RANGE)
-    rows = [(r["name"][0], r["name"][1], r["cluster"], r["centroid"], r["size"], r["sse"])
-            for r in K.batched_summary(homes, fits, P.KEYS)]
+    try:
+        fits = sweep(homes, P.ELBOW_K_RANGE)
+        rows = [(r["name"][0], r["name"][1], r["cluster"], r["centroid"], r["size"], r["sse"])
+                for r in K.batched_summary(homes, fits, P.KEYS)]
+    finally:
+        homes.unpersist()
     return spark.createDataFrame(rows, "preset string, k int, cluster int, centroid array<double>, "
                                        "size bigint, sse double")
 
