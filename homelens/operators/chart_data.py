@@ -106,7 +106,7 @@ def scatter_bins(df: DataFrame, x: str, y: str, value: str, facet: str, bins: in
     r = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")).first()
     if r["x0"] is None or r["y0"] is None:
         return df.sparkSession.createDataFrame(
-            [], f"`{facet}` {dict(df.dtypes)[facet]}, x_bin int, y_bin int, rows bigint, mean double")
+            [], f"`{facet}` {dict(df.dtypes)[facet]}, __xb int, __yb int, rows bigint, __mean double")
     return (df.select(facet, equal_width_bin(F.col(x), r["x0"], r["x1"], bins).alias("__xb"),
                       equal_width_bin(F.col(y), r["y0"], r["y1"], bins).alias("__yb"), value)
             .filter(F.col("__xb").isNotNull() & F.col("__yb").isNotNull())

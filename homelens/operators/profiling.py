@@ -179,8 +179,10 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     x = {c: F.col(c).cast("double") for c in columns}
     first = df.agg(F.count(F.lit(1)).alias("__rows"),
                    *[F.count(x[c]).alias(f"n{i}") for i, c in enumerate(columns)],
-                   *[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(columns)]).first()
+                   *[F.avg(x[c]).alias(f"m{i}") for i, c in enumerate(columns)],
+                   *[(F.min(x[c]) == F.max(x[c])).alias(f"same{i}") for i, c in enumerate(columns)]).first()
     rows = first["__rows"]
+    constant = {c for i, c in enumerate(columns) if first[f"same{i}"]}  # rounding would leave them a tiny spread
     complete = {c for i, c in enumerate(columns) if first[f"n{i}"] == rows}
     mean = {c: first[f"m{i}"] for i, c in enumerate(columns)}
     centred = {c: x[c] - F.lit(mean[c]) for c in complete if mean[c] is not None}
@@ -201,7 +203,7 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             n, sxx, syy = wide[f"n{k}"], wide[f"sxx{k}"], wide[f"syy{k}"]
         sxy = wide[f"sxy{k}"]
         r = None
-        if n is not None and n >= 2 and sxx is not None and syy is not None and sxx * syy > 0:
+        if n is not None and n >= 2 and not {a, b} & constant and sxx is not None and syy is not None and sxx * syy > 0:
             r = max(-1.0, min(1.0, sxy / math.sqrt(sxx * syy)))
         out.append((a, b, r))
     return spark.createDataFrame(out, "col_a string, col_b string, r double")

@@ -138,7 +138,7 @@ def wrangle_properties(spark: SparkSession, root: str, output: str | None = None
     extract = property_extract(spark, root)
     trimmed = extract.drop(*[c for c in P.UNUSED_COLUMNS if c not in P.ID_COLUMNS])
     prepared = prepare_homes(trimmed)
-    dense = cleaning.drop_sparse_columns(prepared, P.SPARSE_LIMIT, keep=P.ID_COLUMNS)
+    dense = cleaning.drop_sparse_columns(prepared, P.SPARSE_LIMIT, keep=P.CLEAN_COLUMNS)
     dense = cleaning.drop_sparse_rows(dense, P.SPARSE_LIMIT, exclude=P.ID_COLUMNS)
     dense = dense.drop("propertylandusetypeid")
     derived = add_home_features(dense)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_SUCCESS"
+INNER_COPY = "copy-"
 
 # CSV options that make a write and a read-back lossless: a header line, empty fields for
 # NULLs, blanks around text kept, doubled quotes inside quoted text, multi-line values allowed.
@@ -86,12 +87,21 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 def cached_table(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Return the stored table at ``path`` if a complete copy exists; else compute, store, read back.
 
-    A complete copy is reused as is and never refreshed. An interrupted write leaves no copy
-    that this function would read, so the next call recomputes.
+    A complete copy is reused as is and never refreshed. What an interrupted write left at
+    ``path`` is neither read nor removed: the new copy then goes into a folder inside it.
     """
-    if not is_complete(spark, path):
-        write_parquet_atomic(compute(), path)
-    return spark.read.parquet(path)
+    fs, hpath = _fs(spark, path)
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    target = path
+    if fs.exists(hpath):
+        inner = sorted(str(s.getPath()) for s in fs.listStatus(hpath) if s.getPath().getName().startswith(INNER_COPY))
+        complete = [p for p in inner if is_complete(spark, p)]
+        if complete:
+            return spark.read.parquet(complete[0])
+        target = f"{path.rstrip('/')}/{INNER_COPY}{uuid.uuid4().hex}"
+    write_parquet_atomic(compute(), target)
+    return spark.read.parquet(target)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

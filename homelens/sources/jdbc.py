@@ -10,7 +10,7 @@ from homelens.functions.columns import nan_to_null
 
 def _bounds(spark: SparkSession, url: str, source: str, column: str, properties: dict) -> tuple[int, int]:
     """Minimum and maximum of the partition column, asked of the database itself."""
-    probe = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source} b) bounds"
+    probe = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source}) bounds"
     row = spark.read.jdbc(url, probe, properties=properties).first()
     return int(row["lo"] or 0), int(row["hi"] or 0)
 
