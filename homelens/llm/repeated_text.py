@@ -11,6 +11,7 @@ one symbol of every segment into the Burrows-Wheeler transform and updates the c
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,15 +28,24 @@ from homelens.sources.tables import table_path
 LENGTH, GRAM = 100, 24
 WINDOWS = LENGTH - GRAM + 1  # grams of a window, and so the most windows of a segment
 LOW = np.uint64(0xFFFFFFFF)
-# A place is the start of a segment in its text, and in the lowest 8 bits its number of windows.
-PLACE_BITS = 8
+# Two windows that share a gram go on alike for half the rest of a window, to its left or right.
+HALF = (LENGTH - GRAM) // 2
 # Bytes of segments whose suffixes are sorted together. Segments that share a gram stay together.
 POOL = 1 << 20
 NO_ID = (1 << 63) - 1  # stands for a missing doc_id, behind all others
 
 
+def packed(start, windows, gram_at=0):
+    """A segment's place: its start in the text, its number of windows, and where in it the gram lies."""
+    return start << 16 | windows << 8 | gram_at
+
+
+def unpacked(place):
+    return place >> 16, place >> 8 & 255, place & 255
+
+
 def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and shared gram's hash of every segment of a text."""
+    """Start, place and shared gram's hash of every segment of a text."""
     if len(text) < LENGTH:
         none = np.zeros(0, dtype=np.int64)
         return none, none, none
@@ -47,8 +57,8 @@ def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ranked = np.minimum(ranked[:-step], ranked[step:])
         span += step
     start = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-    gram = hashes[(LOW - (ranked[start] & LOW)).astype(np.int64)]
-    return start, np.diff(np.append(start, len(ranked))), gram.view(np.int64)
+    gram_at = (LOW - (ranked[start] & LOW)).astype(np.int64)
+    return start, packed(start, np.diff(np.append(start, len(ranked))), gram_at - start), hashes[gram_at].view(np.int64)
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,11 +68,12 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             text = (text or "").encode()
-            start, count, gram = segments(text)
+            start, place, gram = segments(text)
             if len(start):
-                content = np.fromiter((digest(text[s:e]) for s, e in zip(start.tolist(), (start + count + LENGTH - 1).tolist())),
+                ends = start + unpacked(place)[1] + LENGTH - 1
+                content = np.fromiter((digest(text[s:e]) for s, e in zip(start.tolist(), ends.tolist())),
                                       dtype=np.uint64, count=len(start)).view(np.int64)
-                parts.append((gram, content, np.full(len(start), doc), start << PLACE_BITS | count))
+                parts.append((gram, content, np.full(len(start), doc), place))
         if not parts:
             continue
         gram, content, doc, place = (np.concatenate(c) for c in zip(*parts))
@@ -149,6 +160,8 @@ def repeated_windows(texts: list[bytes], doc: np.ndarray, start: np.ndarray) ->
 
     ``doc`` and ``start`` tell where each text comes from; they decide which window is earlier.
     """
+    if not texts:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     place, prefix = suffix_array(texts)
     ends = np.cumsum([len(t) for t in texts])
     text = np.searchsorted(ends, place, side="right")
@@ -165,23 +178,37 @@ def repeated_windows(texts: list[bytes], doc: np.ndarray, start: np.ndarray) ->
     return text[later], offset[later]
 
 
+def may_repeat(texts: list[bytes], gram_at: list[int]) -> np.ndarray:
+    """Indices of the texts that share what lies left or right of their gram with another text.
+
+    Others can't share a whole window, however common their gram is.
+    """
+    left = [t[g - HALF:g + GRAM] if g >= HALF else b"" for t, g in zip(texts, gram_at)]
+    right = [t[g:g + GRAM + HALF] if len(t) >= g + GRAM + HALF else b"" for t, g in zip(texts, gram_at)]
+    lefts, rights = Counter(left), Counter(right)
+    lefts[b""] = rights[b""] = 0
+    return np.array([k for k, (a, b) in enumerate(zip(left, right)) if lefts[a] > 1 or rights[b] > 1], dtype=np.int64)
+
+
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of repeated windows, from segments in order of gram."""
-    gram, doc, start, texts, size = [], [], [], [], 0
+    gram, doc, start, gram_at, texts, size = [], [], [], [], [], 0
 
     def search() -> pa.RecordBatch:
-        docs, starts = np.array(doc, dtype=np.int64), np.array(start, dtype=np.int64)
-        text, offset = repeated_windows(texts, docs, starts)
-        return pa.RecordBatch.from_arrays([pa.array(docs[text]), pa.array((starts[text] + offset) << PLACE_BITS | 1)], ["doc", "place"])
+        some = may_repeat(texts, gram_at)
+        docs, starts = np.array(doc, dtype=np.int64)[some], np.array(start, dtype=np.int64)[some]
+        text, offset = repeated_windows([texts[k] for k in some.tolist()], docs, starts)
+        return pa.RecordBatch.from_arrays([pa.array(docs[text]), pa.array(packed(starts[text] + offset, 1))], ["doc", "place"])
 
     for batch in batches:
-        for g, d, s, t in zip(*(c.to_pylist() for c in batch.columns)):
+        for g, d, s, at, t in zip(*(c.to_pylist() for c in batch.columns)):
             if size >= POOL and g != gram[-1]:
                 yield search()
-                gram, doc, start, texts, size = [], [], [], [], 0
+                gram, doc, start, gram_at, texts, size = [], [], [], [], [], 0
             gram.append(g)
             doc.append(d)
             start.append(s)
+            gram_at.append(at)
             texts.append(t)
             size += len(t)
     if texts:
@@ -190,14 +217,14 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the segments that are to be compared."""
-    kinds = [("gram", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]
+    kinds = [("gram", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("gram_at", pa.int64()), ("bytes", pa.binary())]
     for batch in batches:
         rows = []
         for doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
             text = text.encode()
             for one in wanted:
-                start, count = one["place"] >> PLACE_BITS, one["place"] & ((1 << PLACE_BITS) - 1)
-                rows.append((one["gram"], doc, start, text[start:start + count + LENGTH - 1]))
+                start, windows, gram_at = unpacked(one["place"])
+                rows.append((one["gram"], doc, start, gram_at, text[start:start + windows + LENGTH - 1]))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)], [n for n, _ in kinds])
 
@@ -210,10 +237,9 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = (text or "").encode()
             change = np.zeros(len(text) + 1, dtype=np.int64)
             if places:
-                at = np.array(places, dtype=np.int64)
-                start = at >> PLACE_BITS
+                start, windows, _ = unpacked(np.array(places, dtype=np.int64))
                 np.add.at(change, start, 1)
-                np.add.at(change, start + (at & ((1 << PLACE_BITS) - 1)) + LENGTH - 1, -1)
+                np.add.at(change, start + windows + LENGTH - 1, -1)
             gone = np.cumsum(change)[:-1] > 0
             runs = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(gone) else 0
             left = np.frombuffer(text, dtype=np.uint8)[~gone].tobytes() if places else text
@@ -240,7 +266,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     wanted = (compared.where(~F.col("again")).groupBy(F.col("doc").alias("of"))
               .agg(F.collect_list(F.struct("gram", "place")).alias("wanted")))
     opened = (keyed.join(wanted, F.col("doc") == F.col("of")).select("doc", "text", "wanted")
-              .mapInArrow(_cut_out, "gram long, doc long, start long, bytes binary"))
+              .mapInArrow(_cut_out, "gram long, doc long, start long, gram_at long, bytes binary"))
     partly = (opened.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(_searched, "doc long, place long"))
     places = (compared.where("again").select("doc", "place").unionByName(partly)
               .groupBy(F.col("doc").alias("of")).agg(F.collect_list("place").alias("places")))
