@@ -65,4 +65,7 @@ def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column
         return F.when(value.isNotNull(), F.lit(0))
     width = (high - low) / bins
     raw = F.floor((value - F.lit(low)) / F.lit(width)).cast("int")
+    # The quotient can round across an edge, so the edges themselves decide.
+    raw = (raw - (value < F.lit(low) + raw * F.lit(width)).cast("int")
+           + (value >= F.lit(low) + (raw + 1) * F.lit(width)).cast("int"))
     return F.when(value.isNull(), F.lit(None)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))

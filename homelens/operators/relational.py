@@ -7,45 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (dimension) table this library broadcasts. The size is checked on the data
-# before the hint is added; a larger table is joined with a regular shuffle join instead.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``dim`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a table of any size.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def latest_per_key(facts: DataFrame, key: str, order_col: str) -> DataFrame:
     """Rows of ``facts`` whose ``order_col`` equals the maximum of their ``key`` group.
 
     Tied rows all survive. Rows with a NULL key or a NULL ``order_col`` never match. Written as a
-    per-key maximum joined back on (key, value): the maximum is partially aggregated before its
-    shuffle, and adaptive execution can split a hot key on the join, which a ranking window
-    (one task per key) could not.
+    per-key maximum matched with the rows by (key, value): the maximum is partially aggregated
+    before its shuffle, a hot key's rows spread out by their values, and adaptive execution can
+    split those that still crowd one partition. A ranking window (one task per key) could not.
     """
     present = facts.filter(F.col(key).isNotNull() & F.col(order_col).isNotNull())
-    latest = present.groupBy(key).agg(F.max(order_col).alias("__latest"))
-    return (present.join(latest, on=key, how="inner")
-            .filter(F.col(order_col) == F.col("__latest"))
-            .drop("__latest"))
+    latest = present.groupBy(key).agg(F.max(order_col).alias(order_col))
+    return present.join(latest, on=[key, order_col], how="left_semi")
 
 
 def decode_lookups(df: DataFrame, lookups: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Left-join each ``(lookup, code_column)`` on its code, adding the lookup's other columns.
 
     A NULL code or a code without a lookup row gives NULL descriptions; no row is added or
-    removed as long as codes are unique in each lookup. Lookups are broadcast after a size check.
+    removed as long as codes are unique in each lookup. Spark broadcasts a lookup if its size is
+    below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     out = df
     for lookup, code in lookups:
-        out = out.join(bounded_broadcast(lookup), on=code, how="left")
+        out = out.join(lookup, on=code, how="left")
     return out
 
 

@@ -88,6 +88,27 @@ def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
                                        "size bigint, sse double")
 
 
+def choose_k(elbow: DataFrame, ks: range = P.ELBOW_K_RANGE) -> DataFrame:
+    """For each preset, the k at which its elbow curve bends most (the smallest on a tie).
+
+    ``elbow`` has ``preset``, ``k`` and ``sse`` of every cluster. The bend at k is how much the
+    decrease of the total error slows down there. A k that was not fitted has no error left.
+    """
+    totals = elbow.groupBy("preset", "k").agg(F.sum("sse").alias("total"))
+    by_k = totals.groupBy("preset").agg(F.map_from_entries(F.collect_list(F.struct("k", "total"))).alias("by_k"))
+    curve = F.array(*(F.coalesce(F.try_element_at("by_k", F.lit(k)), F.lit(0.0)) for k in ks))
+    total = {k: F.col("totals")[i] for i, k in enumerate(ks)}
+    bends = F.array(*(F.struct(((total[k - 1] - total[k]) - (total[k] - total[k + 1])).alias("bend"), F.lit(-k).alias("less"))
+                      for k in ks[1:-1]))
+    return (by_k.select("preset", curve.alias("totals")).withColumn("best", F.array_max(bends))
+            .select("preset", (-F.col("best.less")).alias("k"), "best.bend", "totals"))
+
+
+def elbow_choice(spark: SparkSession, root: str) -> DataFrame:
+    """The number of clusters to use for each preset, read off the bend of its elbow curve."""
+    return choose_k(kmeans_elbow(spark, root))
+
+
 def fit_presets(homes: DataFrame, starts: int = PRESET_STARTS) -> dict[str, K.Clustering]:
     """Each preset fitted at its chosen k on ``homes`` (scaled columns); all presets in one batch."""
     specs = [K.ModelSpec(preset, tuple(_scaled(cols)), k, P.KMEANS_SEED)

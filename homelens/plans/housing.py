@@ -8,8 +8,10 @@ and in :mod:`homelens.plans.presets`; the operators they drive are general.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.operators import cleaning, features, relational
@@ -38,11 +40,11 @@ def read_predictions(spark: SparkSession, root: str) -> DataFrame:
 def extract_from(props: DataFrame, latest: DataFrame, lookups: list[tuple[DataFrame, str]]) -> DataFrame:
     """Pair latest estimate-error records with property records of their parcel and decode codes.
 
-    Copies are removed after the join on ``(parcelid, id, prediction_id)``: the join's output is
-    already partitioned by ``parcelid``, so this needs no further exchange.
+    Copies are removed after the join, by ``(id, prediction_id)`` alone. That takes an exchange of
+    the joined rows, which spreads a hot parcel's pairs and leaves adaptive execution free to
+    split that parcel in the join.
     """
-    paired = (props.join(latest, on="parcelid", how="inner")
-              .dropDuplicates(["parcelid", "id", "prediction_id"]))
+    paired = props.join(latest, on="parcelid", how="inner").dropDuplicates(P.KEYS)
     return relational.decode_lookups(paired, lookups).select(*P.EXTRACT_COLUMNS)
 
 
@@ -54,7 +56,7 @@ def property_extract(spark: SparkSession, root: str) -> DataFrame:
     * Each such record pairs with every located property record of its parcel (an inner join).
     * The seven attribute codes are decoded through their lookups (left joins, broadcast).
 
-    Plan: predictions and properties are each shuffled once, on ``parcelid``. The parcel list
+    Plan: properties, the large table, are shuffled once, on ``parcelid``. The parcel list
     contributes no column and holds each parcel once, so its left join can neither add nor
     remove a row; it is left out of the plan.
     """
@@ -105,6 +107,37 @@ def clean_homes(spark: SparkSession, root: str) -> DataFrame:
     return clean_from_prepared(prepare_properties(spark, root))
 
 
+def rejection_reasons() -> Column:
+    """Names of all cleaning rules that a row with derived features breaks; a missing value breaks its rules."""
+    upper = {column: (column, op, bound) for column, op, bound in P.OUTLIER_BOUNDS if op in ("<", "<=")}
+    rules = {
+        "rooms": cleaning.bounds_condition([("bedroomcnt", ">", 0), ("bathroomcnt", ">", 0)]),
+        "land_use": F.coalesce(F.col("propertylandusetypeid").isin(P.SINGLE_UNIT_LAND_USES), F.lit(False)),
+        **{column: cleaning.bounds_condition([upper[column]]) for column in P.BOUNDED_COLUMNS},
+        "incomplete": reduce(and_, (F.col(c).isNotNull() for c in P.CLEAN_COLUMNS)),
+    }
+    return F.filter(F.array(*(F.when(~kept, F.lit(name)) for name, kept in rules.items())), lambda name: name.isNotNull())
+
+
+def rejected_homes(spark: SparkSession, root: str) -> DataFrame:
+    """Every extract row that cleaning removes, with the rules it breaks, to explain losses.
+
+    All rules are tested on every row, so the reasons of a row don't depend on the order of the
+    cleaning steps. Each extract row is either here or among the clean homes.
+    """
+    checked = add_home_features(property_extract(spark, root)).withColumn("reasons", rejection_reasons())
+    return checked.filter(F.size("reasons") > 0).select(*P.KEYS, "parcelid", "reasons")
+
+
+def unsold_homes(spark: SparkSession, root: str) -> DataFrame:
+    """Property records that pass every cleaning rule and whose parcel has no sale on record."""
+    sold = read_predictions(spark, root).select("parcelid").distinct()
+    homes = prepare_homes(located_properties(spark, root)).join(sold, on="parcelid", how="left_anti")
+    bounded = cleaning.filter_bounds(add_home_features(homes), P.OUTLIER_BOUNDS)
+    of_sale = ("prediction_id", "logerror", "transactiondate")
+    return bounded.select(*(c for c in P.CLEAN_COLUMNS if c not in of_sale)).dropna(how="any").dropDuplicates(["id"])
+
+
 def county_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean estimate error and row count per county over the clean homes."""
     return (clean_homes(spark, root)

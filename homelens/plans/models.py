@@ -162,6 +162,34 @@ def county_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "fips int, term string, coefficient double, n bigint, rmse double")
 
 
+def county_split_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the mean baseline and the linear model per county and split.
+
+    Both are fitted once, on the train rows of all counties, so the table shows where the
+    estimate error is least predictable.
+    """
+    frame = split_and_scale(spark, root)
+    scaled = [f"{c}_scaled" for c in P.MODEL_FEATURES]
+    m = regression.moments(frame.filter(F.col("split") == "train"), scaled, "logerror")[()]
+    return frame.groupBy("fips", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_logerror"),
+        regression.rmse_expr("logerror", F.lit(m.y_mean)).alias("baseline_rmse"),
+        regression.rmse_expr("logerror", regression.least_squares(m).prediction()).alias("linear_rmse"))
+
+
+def score_unsold_homes(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted estimate error of every clean home without a recorded sale.
+
+    The linear model and the scaling bounds come from the sold clean homes; values beyond those
+    bounds are not clipped.
+    """
+    with cached(housing.clean_homes(spark, root)) as sold:
+        bounds = features.fit_min_max(sold, P.MODEL_FEATURES)
+        m = regression.moments(features.apply_min_max(sold, bounds, suffix=""), P.MODEL_FEATURES, "logerror")[()]
+    unsold = features.apply_min_max(housing.unsold_homes(spark, root), bounds, suffix="")
+    return unsold.select("id", "parcelid", "fips", regression.least_squares(m).prediction().alias("predicted_logerror"))
+
+
 # Models compared on the modelling split: (name, feature set, kind).
 SET1 = ["centroid_latitude", "centroid_longitude", "age_scaled"]
 LEADERBOARD_SPLITS = {

@@ -72,6 +72,10 @@ OUTLIER_BOUNDS = [
     ("land_dollar_per_sqft", "<", 1501),
 ]
 
+# Columns with an upper bound, in the order in which reports name them.
+BOUNDED_COLUMNS = ["bedroomcnt", "bathroomcnt", "acres", "calculatedfinishedsquarefeet", "taxrate",
+                   "structure_dollar_per_sqft", "land_dollar_per_sqft"]
+
 # The modelling table's columns, in order.
 CLEAN_COLUMNS = [
     "id", "parcelid", "prediction_id", "fips", "latitude", "longitude", "bedroomcnt", "bathroomcnt",

@@ -36,6 +36,7 @@ def county_month_totals(records: DataFrame, counties: DataFrame) -> DataFrame:
 def run_county_month_stream(spark: SparkSession, source: str, properties: DataFrame, table_root: str,
                             checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Stream record files under ``source`` into per-(county, month) totals; resumable."""
+    snapshots.require_same_stream(spark, table_root, checkpoint)
     stream = (spark.readStream.schema("id bigint, parcelid bigint, logerror double, transactiondate date")
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     totals = county_month_totals(stream, parcel_counties(properties))

@@ -48,6 +48,7 @@ def run_latest_stream(spark: SparkSession, source: str, table_root: str, checkpo
     Progress is checkpointed at ``checkpoint``; a stopped run resumes where it left off. Runs
     until the available files are consumed and returns the table's current state.
     """
+    snapshots.require_same_stream(spark, table_root, checkpoint)
     stream = (spark.readStream.schema("id bigint, parcelid bigint, logerror double, transactiondate date")
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     query = (stream.writeStream.foreachBatch(upsert_batch(table_root))

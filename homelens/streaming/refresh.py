@@ -51,6 +51,7 @@ def run_extract_refresh(spark: SparkSession, root: str, source: str, state_root:
     """Stream record files under ``source`` and keep the extract under ``state_root`` current."""
     latest_root = f"{state_root.rstrip('/')}/latest"
     extract_root = f"{state_root.rstrip('/')}/extract"
+    snapshots.require_same_stream(spark, latest_root, checkpoint)
     schema = _extract_schema(spark, root)
 
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -42,6 +42,17 @@ def read_current(spark: SparkSession, root: str, schema, before: int | None = No
     return spark.read.schema(schema).parquet(version_path(root, versions[-1]))
 
 
+def require_same_stream(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Refuse a stored table together with a checkpoint that has not begun.
+
+    A new checkpoint numbers its batches from 0 again. The table would take them for batches that
+    it already holds, and their records would be lost.
+    """
+    fs, offsets = _fs(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if committed_versions(spark, root) and not fs.exists(offsets):
+        raise ValueError(f"{root} was written under another checkpoint than {checkpoint}; use that one or a new table")
+
+
 def commit_version(df: DataFrame, root: str, batch_id: int) -> bool:
     """Store ``df`` as the snapshot of ``batch_id``; False (and no work) if it is already committed."""
     if batch_id in committed_versions(df.sparkSession, root):

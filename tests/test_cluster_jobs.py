@@ -25,3 +25,14 @@ def test_cluster_error_profile_matches_pandas(spark, small_dir):
             assert r[stat] == pytest.approx(row[stat])
         if row["count"] > 1:
             assert r["std"] == pytest.approx(row["std"])
+
+
+def test_choose_k_takes_the_sharpest_bend(spark):
+    """Made-up curves: one bends at 4, one has two equal bends, one was fitted only up to k = 3."""
+    curves = {"bent": {2: 100.0, 3: 70.0, 4: 40.0, 5: 35.0, 6: 31.0}, "tied": {2: 50.0, 3: 40.0, 4: 38.0, 5: 28.0, 6: 26.0},
+              "short": {2: 9.0, 3: 0.5}}
+    rows = [(p, k, c, total / 2) for p, curve in curves.items() for k, total in curve.items() for c in (0, 1)]
+    elbow = spark.createDataFrame(rows, "preset string, k int, cluster int, sse double")
+    got = {r["preset"]: r for r in clusters.choose_k(elbow, range(2, 7)).collect()}
+    assert {p: (r["k"], r["bend"]) for p, r in got.items()} == {"bent": (4, 25.0), "tied": (3, 8.0), "short": (3, 8.0)}
+    assert got["short"]["totals"] == [9.0, 0.5, 0.0, 0.0, 0.0]

@@ -1,4 +1,4 @@
-"""Latest rows per key, lookup decoding, bounded broadcast and previews."""
+"""Latest rows per key, hot keys, lookup decoding and previews."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from homelens.operators import relational
+from homelens.plans import presets as P
+from homelens.plans.housing import extract_from
 
 D = dt.date
 
@@ -45,11 +47,30 @@ def test_decode_lookups_keeps_every_row(spark):
     assert got == {1: "one", 2: "two", 3: None, 4: None}
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in str(relational.bounded_broadcast(small, 100)._jdf.queryExecution().logical()).lower()
-    assert relational.bounded_broadcast(big, 100) is big
+def test_hot_parcel_is_split_in_both_joins_of_the_extract(spark):
+    """With low thresholds, a parcel holding most rows is spread over several tasks of each join."""
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+           "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB"}
+    before = {key: spark.conf.get(key, None) for key in low}
+    parcel = F.when(F.col("id") < 30_000, 1).otherwise(F.col("id")).cast("long").alias("parcelid")
+    records = spark.range(0, 40_000, 1, 8).select("id", parcel, F.rand(1).alias("logerror"))
+    sales = records.withColumnRenamed("id", "prediction_id").withColumn(
+        "transactiondate", F.make_date((F.col("parcelid") % 9 + 2001).cast("int"), F.lit(1), F.lit(1)))
+    others = [F.lit(None).cast("double").alias(c) for c in P.PROPERTY_COLUMNS if c not in ("id", "parcelid", "lotsizesquarefeet")]
+    properties = records.select("id", "parcelid", F.col("logerror").alias("lotsizesquarefeet"), *others)
+    lookups = [(spark.createDataFrame([], f"{code} double, {name} string"), code) for _, code, name in P.LOOKUPS]
+    few = sales.where((F.col("prediction_id") % 50_000 == 0) | (F.col("prediction_id") >= 30_000))
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        latest = relational.latest_per_key(sales, "parcelid", "transactiondate")
+        for joined, rows in ((latest, 40_000), (extract_from(properties, few, lookups), 40_000)):
+            assert len(joined.collect()) == rows
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def test_first_rows_orders_by_key(spark):

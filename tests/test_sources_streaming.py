@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from homelens.operators.relational import latest_per_key
@@ -92,3 +93,6 @@ def test_latest_stream_end_to_end(spark, tmp_path):
     again = run_latest_stream(spark, source, table, ckpt)
     assert sorted(again.collect()) == _expected(spark)
     assert got.filter(F.col("parcelid") == 10).select("id").first()["id"] == 2
+    # A new checkpoint would number its batches from 0 again, so it can't go with this table.
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run_latest_stream(spark, source, table, os.path.join(tmp_path, "new"))
