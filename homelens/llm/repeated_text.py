@@ -66,25 +66,25 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digest = xxhash.xxh3_64_intdigest
     for batch in batches:
         parts = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
             text = (text or "").encode()
             start, place, gram = segments(text)
             if len(start):
                 ends = start + unpacked(place)[1] + LENGTH - 1
                 content = np.fromiter((digest(text[s:e]) for s, e in zip(start.tolist(), ends.tolist())),
                                       dtype=np.uint64, count=len(start)).view(np.int64)
-                parts.append((gram, content, np.full(len(start), doc), place))
+                parts.append((gram, content, np.full(len(start), doc), np.full(len(start), version), place))
         if not parts:
             continue
-        gram, content, doc, place = (np.concatenate(c) for c in zip(*parts))
-        order = np.lexsort((place, doc, content, gram))
-        gram, content, doc, place = gram[order], content[order], doc[order], place[order]
-        repeats = np.concatenate([[False], (gram[1:] == gram[:-1]) & (content[1:] == content[:-1])
-                                  & ((doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))])
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        order = np.lexsort(columns[::-1])
+        gram, content, doc, version, place = columns = [c[order] for c in columns]
+        same = [c[1:] == c[:-1] for c in columns]
+        repeats = np.concatenate([[False], same[0] & same[1] & ~(same[2] & same[3] & same[4])])
         # A known repeat needs to meet no other segment: any task may take it.
-        gram = np.where(repeats, content ^ doc ^ place, gram)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, content, doc, place, repeats)],
-                                         ["gram", "content", "doc", "place", "repeats"])
+        gram = np.where(repeats, content ^ doc ^ version ^ place, gram)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, content, doc, version, place, repeats)],
+                                         ["gram", "content", "doc", "version", "place", "repeats"])
 
 
 def _compared(described: DataFrame) -> DataFrame:
@@ -92,12 +92,13 @@ def _compared(described: DataFrame) -> DataFrame:
 
     A segment is worth a closer look if segments of other content share its gram.
     """
-    order = Window.partitionBy("gram").orderBy("content", "doc", "place")
+    order = Window.partitionBy("gram").orderBy("content", "doc", "version", "place")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {c: F.lag(c).over(order) for c in ("content", "doc", "place")}
+    before = {c: F.lag(c).over(order) for c in ("content", "doc", "version", "place")}
     same = F.coalesce(before["content"] == F.col("content"), F.lit(False))
-    itself = F.coalesce((before["doc"] == F.col("doc")) & (before["place"] == F.col("place")), F.lit(False))
-    return (described.select("gram", "doc", "place", (F.col("repeats") | (same & ~itself)).alias("again"),
+    itself = F.coalesce((before["doc"] == F.col("doc")) & (before["version"] == F.col("version"))
+                        & (before["place"] == F.col("place")), F.lit(False))
+    return (described.select("gram", "doc", "version", "place", (F.col("repeats") | (same & ~itself)).alias("again"),
                              (F.first("content").over(whole) != F.last("content").over(whole)).alias("mixed"))
             .where(F.col("again") | F.col("mixed")).drop("mixed"))
 
@@ -192,21 +193,25 @@ def may_repeat(texts: list[bytes], gram_at: list[int]) -> np.ndarray:
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Places of repeated windows, from segments in order of gram."""
-    gram, doc, start, gram_at, texts, size = [], [], [], [], [], 0
+    gram, key, start, gram_at, texts, size = [], [], [], [], [], 0
 
     def search() -> pa.RecordBatch:
         some = may_repeat(texts, gram_at)
-        docs, starts = np.array(doc, dtype=np.int64)[some], np.array(start, dtype=np.int64)[some]
+        keys = sorted(set(key))
+        number = {k: n for n, k in enumerate(keys)}
+        docs, starts = np.array([number[k] for k in key], dtype=np.int64)[some], np.array(start, dtype=np.int64)[some]
         text, offset = repeated_windows([texts[k] for k in some.tolist()], docs, starts)
-        return pa.RecordBatch.from_arrays([pa.array(docs[text]), pa.array(packed(starts[text] + offset, 1))], ["doc", "place"])
+        doc, version = np.array(keys, dtype=np.int64)[docs[text]].T
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc, version, packed(starts[text] + offset, 1))],
+                                          ["doc", "version", "place"])
 
     for batch in batches:
-        for g, d, s, at, t in zip(*(c.to_pylist() for c in batch.columns)):
+        for g, d, v, s, at, t in zip(*(c.to_pylist() for c in batch.columns)):
             if size >= POOL and g != gram[-1]:
                 yield search()
-                gram, doc, start, gram_at, texts, size = [], [], [], [], [], 0
+                gram, key, start, gram_at, texts, size = [], [], [], [], [], 0
             gram.append(g)
-            doc.append(d)
+            key.append((d, v))
             start.append(s)
             gram_at.append(at)
             texts.append(t)
@@ -217,14 +222,15 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the segments that are to be compared."""
-    kinds = [("gram", pa.int64()), ("doc", pa.int64()), ("start", pa.int64()), ("gram_at", pa.int64()), ("bytes", pa.binary())]
+    kinds = [("gram", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("start", pa.int64()), ("gram_at", pa.int64()),
+             ("bytes", pa.binary())]
     for batch in batches:
         rows = []
-        for doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, version, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
             text = text.encode()
             for one in wanted:
                 start, windows, gram_at = unpacked(one["place"])
-                rows.append((one["gram"], doc, start, gram_at, text[start:start + windows + LENGTH - 1]))
+                rows.append((one["gram"], doc, version, start, gram_at, text[start:start + windows + LENGTH - 1]))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*rows), kinds)], [n for n, _ in kinds])
 
@@ -254,23 +260,26 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every text.
 
     A string starts earlier in a document with a smaller doc_id, or further up in the same one.
-    Strings are judged on the texts as they come in. Missing and short texts lose nothing. Rows
-    that repeat a doc_id count as one document, and those without a doc_id as one after all others.
+    Strings are judged on the texts as they come in. Missing and short texts lose nothing. Different
+    texts with the same doc_id are documents of their own, in a fixed order; rows that repeat both
+    count as one document. Those without a doc_id come after all others.
     What is left of a text may end within a character, so it is returned as bytes.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc"), docs["text"].alias("text"))
-    described = keyed.mapInArrow(_described, "gram long, content long, doc long, place long, repeats boolean")
+    keyed = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc"),
+                        F.xxhash64(docs["text"]).alias("version"), docs["text"].alias("text"))
+    described = keyed.mapInArrow(_described, "gram long, content long, doc long, version long, place long, repeats boolean")
     compared = write_and_read(_compared(described), scratch_path(spark, f"segments-{uuid.uuid4().hex}"))
-    wanted = (compared.where(~F.col("again")).groupBy(F.col("doc").alias("of"))
+    wanted = (compared.where(~F.col("again")).groupBy("doc", "version")
               .agg(F.collect_list(F.struct("gram", "place")).alias("wanted")))
-    opened = (keyed.join(wanted, F.col("doc") == F.col("of")).select("doc", "text", "wanted")
-              .mapInArrow(_cut_out, "gram long, doc long, start long, gram_at long, bytes binary"))
-    partly = (opened.repartition(tasks, "gram").sortWithinPartitions("gram").mapInArrow(_searched, "doc long, place long"))
-    places = (compared.where("again").select("doc", "place").unionByName(partly)
-              .groupBy(F.col("doc").alias("of")).agg(F.collect_list("place").alias("places")))
-    kept = keyed.join(places, F.col("doc") == F.col("of"), "left").select("doc", "text", "places").mapInArrow(
+    opened = (keyed.join(wanted, ["doc", "version"]).select("doc", "version", "text", "wanted")
+              .mapInArrow(_cut_out, "gram long, doc long, version long, start long, gram_at long, bytes binary"))
+    partly = (opened.repartition(tasks, "gram").sortWithinPartitions("gram")
+              .mapInArrow(_searched, "doc long, version long, place long"))
+    places = (compared.where("again").select("doc", "version", "place").unionByName(partly)
+              .groupBy("doc", "version").agg(F.collect_list("place").alias("places")))
+    kept = keyed.join(places, ["doc", "version"], "left").select("doc", "text", "places").mapInArrow(
         _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 

@@ -116,6 +116,17 @@ def test_repeated_strings_are_removed(spark, odd, empty):
     assert same == [0, 0]
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    shared, texts = sentence(5)[:200], [sentence(6), "short", None]
+    texts += [shared + sentence(7), shared + sentence(8)]
+    for doc_id in (None, 3):
+        got = repeated_text.without_repeats(table(spark, [(doc_id, t) for t in texts])).collect()
+        kept = [bytes(r["kept"]).decode() for r in got]
+        whole = {t or "" for t in texts}
+        assert len(kept) == len(texts) and len(whole & set(kept)) == 4
+        assert {r["doc_id"] for r in got} == {doc_id} and sum(r["n_removed"] for r in got) >= 200
+
+
 def test_suffix_array_is_in_order():
     pick = random.Random(7)
     for _ in range(100):
