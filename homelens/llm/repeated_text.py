@@ -6,6 +6,8 @@ cut where their content says so: all windows of 100 bytes in a row that share th
 that repeat as a whole are found by their digests. Of the others with a gram in common, a suffix
 array is built for many segments at once, column by column from their ends: each round inserts
 one symbol of every segment into the Burrows-Wheeler transform and updates the common prefixes.
+Where a gram is so common that its segments would overburden one task, their windows are compared
+by digests instead, each window on its own, so that they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ LOW = np.uint64(0xFFFFFFFF)
 HALF = (LENGTH - GRAM) // 2
 # Bytes of segments whose suffixes are sorted together. Segments that share a gram stay together.
 POOL = 1 << 20
+# From about so many segments on, a gram's windows are compared one by one.
+COMMON = 1 << 14
+# Common grams are counted in one of so many blocks of text, each of so many characters.
+SAMPLED, BLOCK = 64, 1 << 16
 NO_ID = (1 << 63) - 1  # stands for a missing doc_id, behind all others
 
 
@@ -61,33 +67,87 @@ def segments(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return start, packed(start, np.diff(np.append(start, len(ranked))), gram_at - start), hashes[gram_at].view(np.int64)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All segments. Those that repeat within a batch are marked, so that few of them meet later."""
-    digest = xxhash.xxh3_64_intdigest
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The gram of every segment."""
     for batch in batches:
-        parts = []
-        for doc, version, text in zip(*(c.to_pylist() for c in batch.columns)):
-            text = (text or "").encode()
-            start, place, gram = segments(text)
-            if len(start):
-                ends = start + unpacked(place)[1] + LENGTH - 1
-                content = np.fromiter((digest(text[s:e]) for s, e in zip(start.tolist(), ends.tolist())),
-                                      dtype=np.uint64, count=len(start)).view(np.int64)
-                parts.append((gram, content, np.full(len(start), doc), np.full(len(start), version), place))
-        if not parts:
-            continue
-        columns = [np.concatenate(c) for c in zip(*parts)]
-        order = np.lexsort(columns[::-1])
-        gram, content, doc, version, place = columns = [c[order] for c in columns]
-        same = [c[1:] == c[:-1] for c in columns]
-        repeats = np.concatenate([[False], same[0] & same[1] & ~(same[2] & same[3] & same[4])])
-        # A known repeat needs to meet no other segment: any task may take it.
-        gram = np.where(repeats, content ^ doc ^ version ^ place, gram)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, content, doc, version, place, repeats)],
-                                         ["gram", "content", "doc", "version", "place", "repeats"])
-
-
-def _compared(described: DataFrame) -> DataFrame:
+        found = [segments(t.encode())[2] for t in batch.column(0).to_pylist()]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["gram"])
+
+
+def common_grams(keyed: DataFrame, common: int = COMMON) -> np.ndarray:
+    """Hashes of the grams that about ``common`` segments or more share, judged by a sample of blocks."""
+    numbers = F.sequence(F.lit(0), F.floor(F.length("text") / BLOCK).cast("int"))
+    chosen = F.filter(numbers, lambda k: F.pmod(F.xxhash64("doc", "version", k), F.lit(SAMPLED)) == 0)
+    blocks = F.transform(chosen, lambda k: F.substring(F.col("text"), k * BLOCK + 1, F.lit(BLOCK)))
+    found = (keyed.select(F.explode(blocks).alias("text")).mapInArrow(_grams, "gram long")
+             .groupBy("gram").count().where(F.col("count") >= max(common // SAMPLED, 1)).select("gram").collect())
+    return np.array(sorted(r["gram"] for r in found), dtype=np.int64)
+
+
+def _marked(parts: list[tuple[np.ndarray, ...]]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Joined columns in order of gram, content, doc, version and place, and which rows repeat a content."""
+    columns = [np.concatenate(c) for c in zip(*parts)]
+    order = np.lexsort(columns[4::-1])
+    columns = [c[order] for c in columns]
+    same = [c[1:] == c[:-1] for c in columns]
+    return columns, np.concatenate([[False], same[0] & same[1] & ~(same[2] & same[3] & same[4])])
+
+
+def _batch(columns: list[np.ndarray], repeats: np.ndarray) -> pa.RecordBatch:
+    gram, content, doc, version, place = columns[:5]
+    # A known repeat needs to meet no other segment: any task may take it.
+    gram = np.where(repeats, content ^ doc ^ version ^ place, gram)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, content, doc, version, place, repeats)],
+                                      ["gram", "content", "doc", "version", "place", "repeats"])
+
+
+def _digests(text: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A digest of each part of a text."""
+    digest = xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(text[s:e]) for s, e in zip(start.tolist(), end.tolist())),
+                       dtype=np.uint64, count=len(start)).view(np.int64)
+
+
+def _windows(text: bytes, doc: int, version: int, place: int) -> tuple[np.ndarray, ...]:
+    """Each window of a segment as a segment of its own, with the whole window as its gram."""
+    start, windows, _ = unpacked(place)
+    starts = start + np.arange(windows)
+    gram = gram_hashes(np.frombuffer(text[start:start + windows + LENGTH - 1], dtype=np.uint8), LENGTH).view(np.int64)
+    return gram, _digests(text, starts, starts + LENGTH), np.full(windows, doc), np.full(windows, version), packed(starts, 1)
+
+
+def described(keyed: DataFrame, common: int = COMMON) -> DataFrame:
+    """All segments; of those with a common gram, all windows.
+
+    Those that repeat within a batch are marked, so that few of them meet later.
+    """
+    shared = keyed.sparkSession.sparkContext.broadcast(common_grams(keyed, common))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, versions, texts = (c.to_pylist() for c in batch.columns)
+            texts, parts = [(t or "").encode() for t in texts], []
+            for row, text in enumerate(texts):
+                start, place, gram = segments(text)
+                if len(start):
+                    content = _digests(text, start, start + unpacked(place)[1] + LENGTH - 1)
+                    parts.append((gram, content, *(np.full(len(start), v) for v in (docs[row], versions[row])), place,
+                                  np.full(len(start), row)))
+            if not parts:
+                continue
+            columns, repeats = _marked(parts)
+            split = np.isin(columns[0], shared.value) & ~repeats
+            yield _batch([c[~split] for c in columns], repeats[~split])
+            doc, version, place, row = (c[split].tolist() for c in columns[2:])
+            for k in range(0, len(row), COMMON):
+                yield _batch(*_marked([_windows(texts[r], d, v, p) for d, v, p, r in
+                                       zip(*(c[k:k + COMMON] for c in (doc, version, place, row)))]))
+
+    return keyed.mapInArrow(describe, "gram long, content long, doc long, version long, place long, repeats boolean")
+
+
+def _compared(found: DataFrame) -> DataFrame:
     """The segments that repeat as a whole (``again``), and the first ones that may repeat in part.
 
     A segment is worth a closer look if segments of other content share its gram.
@@ -98,7 +158,7 @@ def _compared(described: DataFrame) -> DataFrame:
     same = F.coalesce(before["content"] == F.col("content"), F.lit(False))
     itself = F.coalesce((before["doc"] == F.col("doc")) & (before["version"] == F.col("version"))
                         & (before["place"] == F.col("place")), F.lit(False))
-    return (described.select("gram", "doc", "version", "place", (F.col("repeats") | (same & ~itself)).alias("again"),
+    return (found.select("gram", "doc", "version", "place", (F.col("repeats") | (same & ~itself)).alias("again"),
                              (F.first("content").over(whole) != F.last("content").over(whole)).alias("mixed"))
             .where(F.col("again") | F.col("mixed")).drop("mixed"))
 
@@ -256,21 +316,26 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The texts with ``doc`` and ``version``, which together tell every text apart and put them in order."""
+    return docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc"),
+                       F.xxhash64(docs["text"]).alias("version"), docs["text"].alias("text"))
+
+
+def without_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every text.
 
     A string starts earlier in a document with a smaller doc_id, or further up in the same one.
     Strings are judged on the texts as they come in. Missing and short texts lose nothing. Different
     texts with the same doc_id are documents of their own, in a fixed order; rows that repeat both
     count as one document. Those without a doc_id come after all others.
-    What is left of a text may end within a character, so it is returned as bytes.
+    What is left of a text may end within a character, so it is returned as bytes. ``common`` is
+    about how many segments with the same gram one task takes.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc"),
-                        F.xxhash64(docs["text"]).alias("version"), docs["text"].alias("text"))
-    described = keyed.mapInArrow(_described, "gram long, content long, doc long, version long, place long, repeats boolean")
-    compared = write_and_read(_compared(described), scratch_path(spark, f"segments-{uuid.uuid4().hex}"))
+    keyed = with_keys(docs)
+    compared = write_and_read(_compared(described(keyed, common)), scratch_path(spark, f"segments-{uuid.uuid4().hex}"))
     wanted = (compared.where(~F.col("again")).groupBy("doc", "version")
               .agg(F.collect_list(F.struct("gram", "place")).alias("wanted")))
     opened = (keyed.join(wanted, ["doc", "version"]).select("doc", "version", "text", "wanted")

@@ -127,6 +127,17 @@ def test_texts_that_share_an_id_are_told_apart(spark):
         assert {r["doc_id"] for r in got} == {doc_id} and sum(r["n_removed"] for r in got) >= 200
 
 
+def test_segments_of_a_common_phrase_spread(spark):
+    phrase = sentence(70)[:90]
+    texts = [f"{sentence(k, words=12)} {phrase}{'!' * 30 if k % 9 == 0 else ''} {sentence(k + 5000, words=12)}" for k in range(3000)]
+    docs = table(spark, list(enumerate(texts)))
+    found = repeated_text.described(repeated_text.with_keys(docs), common=512)
+    assert found.groupBy("gram").count().agg(F.max("count")).first()[0] < 1000
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in repeated_text.without_repeats(docs, common=512).collect()}
+    truth = plain_removal([(k, t.encode()) for k, t in enumerate(texts)])
+    assert got == truth and sum(n for _, n, _ in truth.values()) > 10000
+
+
 def test_suffix_array_is_in_order():
     pick = random.Random(7)
     for _ in range(100):
