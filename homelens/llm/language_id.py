@@ -23,7 +23,45 @@ UNDETERMINED = "und"
 # Long texts are parsed in blocks of so many characters, many blocks at a time.
 BLOCK = 512
 BLANK, UNSEEN = 1, 0  # symbols of everything that isn't a letter, and of letters that no sample has
-MAX_LETTERS = 250
+# Texts are parsed so many (block, language) pairs at a time.
+PAIRS = 1 << 20
+
+
+class Transitions:
+    """A hash table from (state, symbol) to the next state, for many lookups at once."""
+
+    def __init__(self, keys: np.ndarray, targets: np.ndarray):
+        bits = (4 * len(keys) + 1).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys = np.full(1 << bits, -1, dtype=np.int64)
+        self.targets = np.zeros(1 << bits, dtype=np.int32)
+        slot, left = self._slot(keys), np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[slot[left]] < 0]
+            self.keys[slot[free]] = keys[free]
+            left = left[self.keys[slot[left]] != keys[left]]
+            slot[left] = (slot[left] + 1) & self.last
+        self.targets[slot] = targets
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        """The next states; 0 where there is none."""
+        keys = keys.ravel()
+        slot = self._slot(keys)
+        found = self.keys[slot]
+        missed = found != keys
+        target = self.targets[slot]
+        target[missed] = 0
+        left = np.flatnonzero(missed & (found >= 0))
+        while len(left):
+            slot[left] = (slot[left] + 1) & self.last
+            found = self.keys[slot[left]]
+            hit = found == keys[left]
+            target[left[hit]] = self.targets[slot[left[hit]]]
+            left = left[~hit & (found >= 0)]
+        return target
 
 
 class CrossParser:
@@ -32,20 +70,22 @@ class CrossParser:
     def __init__(self, languages: tuple[str, ...], samples: tuple[str, ...]):
         self.languages = languages
         codes = [folded(s) for s in samples]
-        seen, counts = np.unique(np.concatenate([c[letters()[c]] for c in codes]), return_counts=True)
-        alphabet = seen[np.argsort(-counts, kind="stable")][:MAX_LETTERS]
-        self.symbols = np.where(letters(), np.uint8(UNSEEN), np.uint8(BLANK))
-        self.symbols[alphabet] = np.arange(2, 2 + len(alphabet), dtype=np.uint8)
+        alphabet = np.unique(np.concatenate([c[letters()[c]] for c in codes]))
+        self.symbols = np.where(letters(), np.int32(UNSEEN), np.int32(BLANK))
+        self.symbols[alphabet] = np.arange(2, 2 + len(alphabet), dtype=np.int32)
         self.width = 2 + len(alphabet)
-        parts, roots, first = [np.zeros((1, self.width), dtype=np.int32)], [], 1
-        for c in codes:
-            part = _automaton(self._encode(c), self.width)
-            parts.append(np.where(part >= 0, part + first, 0).astype(np.int32))
+        # State 0 stands for "no such phrase".
+        keys, targets, roots, first = [], [], [], 1
+        self.begin = np.zeros((len(codes), self.width), dtype=np.int32)  # first step of a phrase in each language
+        for k, c in enumerate(codes):
+            states, source, symbol, target = _automaton(self._encode(c))
+            keys.append((source + first) * self.width + symbol)
+            targets.append(target + first)
+            self.begin[k, symbol[source == 0]] = target[source == 0] + first
             roots.append(first)
-            first += len(part)
-        # A state is stored as the start of its row; row 0 stands for "no such phrase".
-        self.table = (np.concatenate(parts) * self.width).ravel()
-        self.roots = np.array(roots, dtype=np.int32) * self.width
+            first += states
+        self.table = Transitions(np.concatenate(keys), np.concatenate(targets))
+        self.roots = np.array(roots, dtype=np.int32)
         self.bits = np.array([math.log2(len(c) + 2) for c in codes])
 
     def _encode(self, codes: np.ndarray) -> np.ndarray:
@@ -59,17 +99,17 @@ class CrossParser:
         encoded = [self._encode(folded(t)) for t in texts]
         lengths = np.array([len(e) for e in encoded], dtype=np.int64)
         lettered = np.array([bool((e != BLANK).any()) for e in encoded], dtype=bool)
-        symbols = np.concatenate([*encoded, np.zeros(1, dtype=np.uint8)])
+        symbols = np.concatenate([*encoded, np.zeros(1, dtype=np.int32)])
         blocks = -(-lengths // BLOCK)
         owner = np.repeat(np.arange(len(texts)), blocks)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
         start = np.repeat(np.cumsum(lengths) - lengths, blocks) + number * BLOCK
         size = np.minimum(lengths[owner] - number * BLOCK, BLOCK)
         order = np.argsort(-size, kind="stable")
-        phrases = self._phrases(symbols, start[order], size[order])
         total = np.zeros((len(self.languages), len(texts)))
-        for language, found in enumerate(phrases):
-            total[language] = np.bincount(owner[order], weights=found, minlength=len(texts))
+        for some in np.array_split(order, len(order) * len(self.languages) // PAIRS + 1):
+            for language, found in enumerate(self._phrases(symbols, start[some], size[some])):
+                total[language] += np.bincount(owner[some], weights=found, minlength=len(texts))
         cost = total.T * self.bits / np.maximum(lengths, 1)[:, None]
         cost[~lettered] = np.nan
         return cost
@@ -81,12 +121,12 @@ class CrossParser:
         roots = np.repeat(self.roots[:, None], len(start), axis=1)
         active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")
         for step, n in enumerate(active):
-            symbol = symbols[start[:n] + step].astype(np.int32)
+            symbol = symbols[start[:n] + step]
             old, root = state[:, :n], roots[:, :n]
-            new = self.table[old + symbol]
+            new = self.table[old.astype(np.int64) * self.width + symbol].reshape(old.shape)
             begins = (new == 0) | (old == root)  # the phrase can't go on, or none is open
             count[:, :n] += begins
-            again = self.table[root + symbol]
+            again = self.begin[:, symbol]
             state[:, :n] = np.where(new != 0, new, np.where(again != 0, again, root))
         return count
 
@@ -101,8 +141,8 @@ class CrossParser:
         return names, np.where(known, score, 0.0)
 
 
-def _automaton(symbols: np.ndarray, width: int) -> np.ndarray:
-    """Transitions of the suffix automaton of one sequence: a row for each state, -1 for none."""
+def _automaton(symbols: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix automaton of one sequence: number of states, and each transition's state, symbol and next state."""
     edges: list[dict[int, int]] = [{}]
     link, longest, last = [-1], [0], 0
     for s in symbols.tolist():
@@ -128,12 +168,9 @@ def _automaton(symbols: np.ndarray, width: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[current] = clone
         last = current
-    table = np.full((len(edges), width), -1, dtype=np.int32)
-    for state, out in enumerate(edges):
-        for s, target in out.items():
-            if s != UNSEEN:
-                table[state, s] = target
-    return table
+    moves = np.array([(state, s, target) for state, out in enumerate(edges) for s, target in out.items()],
+                     dtype=np.int64).reshape(-1, 3)
+    return len(edges), *moves.T
 
 
 @lru_cache(maxsize=1)
@@ -142,36 +179,26 @@ def _parser(languages: tuple[str, ...], samples: tuple[str, ...]) -> CrossParser
     return CrossParser(languages, samples)
 
 
-def labelled_sample(docs: DataFrame, max_chars: int = 1 << 16, docs_per_language: int = 96,
-                    max_languages: int = 64) -> dict[str, str]:
-    """A bounded text sample for each value of ``lang``: what the automata learn from.
+def labelled_sample(docs: DataFrame, max_chars: int = 1 << 14, docs_per_language: int = 96) -> dict[str, str]:
+    """A text sample of up to ``max_chars`` characters for each value of ``lang``: what the automata learn from.
 
-    The most frequent ``max_languages`` languages share ``max_chars`` characters evenly. Each
-    takes an equal part of up to ``docs_per_language`` documents, chosen by a hash of doc_id.
-    Languages whose chosen documents hold no letter are left out.
+    Each language takes an equal part of up to ``docs_per_language`` documents, chosen by a hash
+    of doc_id. Languages whose chosen documents hold no letter are left out.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    common = [r["lang"] for r in labelled.groupBy("lang").count()
-              .orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
-    if not common:
-        return {}
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").where(F.col("lang").isin(common))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language).collect())
-    share = max_chars // len(common)
-    part = max(share // docs_per_language, 1) * 4
-    rows = (labelled.where(F.col("doc_id").isin([r["doc_id"] for r in chosen]))
-            .select("doc_id", "lang", F.substring("text", 1, share).alias("text")).collect())
-    place = {r["doc_id"]: r["place"] for r in chosen}
-    rows = sorted((r for r in rows if r["text"]), key=lambda r: (place[r["doc_id"]], r["text"]))
-    samples: dict[str, str] = {}
-    for lang in sorted(common):
-        texts = [r["text"] for r in rows if r["lang"] == lang]
-        take = max(part, share // max(len(texts), 1))
-        sample = " ".join(t[:take] for t in texts)[:share]
-        if any(map(str.isalpha, sample)):
-            samples[lang] = sample
-    return samples
+    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= docs_per_language)
+              .withColumn("among", F.count("*").over(Window.partitionBy("lang"))))
+    part = max(max_chars // docs_per_language, 1) * 4
+    take = F.greatest(F.lit(part), F.ceil(max_chars / F.col("among"))).cast("int")
+    rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+            .select("lang", "place", F.substring(F.col("text"), F.lit(1), take).alias("text")).distinct().collect())
+    texts: dict[str, list[str]] = {}
+    for r in sorted((r for r in rows if r["text"]), key=lambda r: (r["lang"], r["place"], r["text"])):
+        texts.setdefault(r["lang"], []).append(r["text"])
+    samples = {lang: " ".join(parts)[:max_chars] for lang, parts in texts.items()}
+    return {lang: sample for lang, sample in samples.items() if any(map(str.isalpha, sample))}
 
 
 def language(spark: SparkSession, text: Column, samples: dict[str, str]) -> Column:

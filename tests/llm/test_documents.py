@@ -265,6 +265,18 @@ def test_language_of_unseen_texts(spark, odd, empty):
     assert language_id.keep_identified(odd).columns == odd.columns
 
 
+def test_every_language_is_learned(spark):
+    pick = random.Random(3)
+    # Invented languages: words of random letters, and two scripts of 600 signs each.
+    words = {f"l{k}": ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(12)] for k in range(70)}
+    words |= {"han": [chr(0x4E00 + k) for k in range(600)], "hangul": [chr(0xAC00 + k) for k in range(600)]}
+    rows = [(n, " ".join(pick.sample(w, len(w))), lang) for n, (lang, w) in enumerate(words.items())]
+    samples = language_id.labelled_sample(table(spark, rows))
+    assert set(samples) == set(words)
+    texts = [" ".join(w[-10:][::-1]) for w in words.values()]
+    assert language_id.CrossParser(tuple(samples), tuple(samples.values())).predict(texts)[0] == list(words)
+
+
 # Decontamination
 
 def test_leaks_within_the_edit_budget(spark, odd, empty):
