@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from homelens.llm.characters import code_points, gram_hashes
 from homelens.sources.tables import table_path
 
-GRAM, WINDOW = 20, 100
+# Texts that share 15 characters in a row share a hash, so half of a short text is still recognised.
+GRAM, WINDOW = 8, 8
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -46,11 +48,18 @@ class Fingerprint:
 
     def __str__(self) -> str:
         """``hash@position`` for each choice, in order of position."""
-        return " ".join(f"{h:08x}@{p}" for h, p in zip(self.hashes.tolist(), self.positions.tolist()))
+        pairs = np.stack([self.hashes.astype(np.int64), self.positions], axis=1).ravel()
+        return ("%08x@%d " * len(self.hashes))[:-1] % tuple(pairs.tolist())
+
+    @cached_property
+    def distinct(self) -> np.ndarray:
+        """The hashes in order, each once."""
+        ordered = np.sort(self.hashes)
+        return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
 
     def likeness(self, other: Fingerprint) -> float:
         """Shared hashes as a part of both texts' hashes, from 0 to 1; two empty texts are alike."""
-        own, others = np.unique(self.hashes), np.unique(other.hashes)
+        own, others = self.distinct, other.distinct
         both = len(np.intersect1d(own, others, assume_unique=True))
         return 2 * both / (len(own) + len(others)) if len(own) + len(others) else 1.0
 

@@ -303,7 +303,15 @@ def test_winnowing_chooses_the_rightmost_smallest():
         grams = [int(h) >> 32 for h in winnowing.gram_hashes(winnowing.code_points(sample), min(20, len(sample)))]
         width = min(100, len(grams))
         truth = sorted({max(k for k in range(s, s + width) if grams[k] == min(grams[s:s + width])) for s in range(len(grams) - width + 1)})
-        assert winnowing.Fingerprint(sample).positions.tolist() == truth
+        assert winnowing.Fingerprint(sample, 20, 100).positions.tolist() == truth
+
+
+def test_half_of_a_short_text_is_recognised():
+    texts = [sentence(k)[:30 + k] for k in range(0, 200, 2)]
+    for text, other in zip(texts, [sentence(k, "de") for k in range(len(texts))]):
+        whole = winnowing.Fingerprint(text)
+        edited = winnowing.Fingerprint(winnowing.spliced(text, other))
+        assert whole.likeness(edited) > whole.likeness(winnowing.Fingerprint(other))
 
 
 def test_each_text_meets_the_next(spark, odd, empty):
