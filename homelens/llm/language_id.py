@@ -239,7 +239,11 @@ def keep_identified(docs: DataFrame, min_score: float = 0.0) -> DataFrame:
     """The documents whose language could be told, with all their columns.
 
     Texts that are missing or hold no letter go, as do those whose winner leads the runner-up by
-    less than ``min_score``.
+    less than ``min_score``. If no document is labelled, no language can be ruled out, and every
+    text with a letter stays.
     """
-    found = language(docs.sparkSession, docs["text"], labelled_sample(docs))
+    samples = labelled_sample(docs)
+    if not samples:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language(docs.sparkSession, docs["text"], samples)
     return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))

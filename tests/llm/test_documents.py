@@ -265,6 +265,11 @@ def test_language_of_unseen_texts(spark, odd, empty):
     assert language_id.keep_identified(odd).columns == odd.columns
 
 
+def test_unlabelled_texts_stay(spark):
+    docs = table(spark, [(1, sentence(1)), (2, "水"), (3, None), (4, " 12 - 3!\n"), (5, "\n\n1 é")])
+    assert {r["doc_id"] for r in language_id.keep_identified(docs).collect()} == {1, 2, 5}
+
+
 def test_every_language_is_learned(spark):
     pick = random.Random(3)
     # Invented languages: words of random letters, and two scripts of 600 signs each.
