@@ -23,6 +23,9 @@ from homelens.sources.tables import table_path
 # Texts that share 15 characters in a row share a hash, so half of a short text is still recognised.
 GRAM, WINDOW = 8, 8
 LOW = np.uint64(0xFFFFFFFF)
+# Results leave a task after this many texts, or whenever their strings reach this many characters.
+TEXTS_AT_ONCE = 100
+RESULT_CHARS = 4_000_000
 
 
 class Fingerprint:
@@ -69,10 +72,15 @@ def text_fingerprints(docs: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Fingerprint(t) for t in batch.column(1).to_pylist()]
-            rows = [[{"hash": h, "position": p} for h, p in zip(f.hashes.tolist(), f.positions.tolist())] for f in found]
-            kind = pa.list_(pa.struct([("hash", pa.int64()), ("position", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, kind)], ["doc_id", "fingerprint"])
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = [Fingerprint(part.column(1)[k].as_py()) for k in range(part.num_rows)]
+                ends = np.cumsum([0, *(len(f.hashes) for f in found)]).astype(np.int32)
+                choices = pa.StructArray.from_arrays(
+                    [pa.array(np.concatenate([f.hashes for f in found]).astype(np.int64)),
+                     pa.array(np.concatenate([f.positions for f in found]))], ["hash", "position"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), choices)],
+                                                 ["doc_id", "fingerprint"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         choose, "doc_id long, fingerprint array<struct<hash:long,position:long>>")
@@ -125,11 +133,21 @@ EDIT_COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint st
 
 
 def compare_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of each text, of its spliced form and of the next text, and how alike they are."""
-    before = None
+    """Fingerprints of each text, of its spliced form and of the next text, and how alike they are.
+
+    Texts are taken out of a batch one by one and results are handed on in small batches, so
+    memory depends on the longest text and not on how many texts a batch holds.
+    """
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = [c.split()[0] for c in EDIT_COLUMNS.split(", ")]
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    before, out, size = None, [], 0
     for batch in batches:
-        out = []
-        for place, guest, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for at in range(batch.num_rows):
+            place, guest, doc_id, text = (c[at].as_py() for c in batch.columns)
             text = text or ""
             row = (place, guest, doc_id, text, Fingerprint(text))
             if before and before[0] == place and not before[1]:
@@ -137,11 +155,13 @@ def compare_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 print_of_edited = Fingerprint(edited)
                 out.append((before[2], len(before[3]), hashlib.sha256(edited.encode()).hexdigest(), str(before[4]),
                             str(print_of_edited), before[4].likeness(print_of_edited), before[4].likeness(row[4])))
+                size += len(out[-1][3]) + len(out[-1][4])
             before = row
-        if out:
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-            names = [c.split()[0] for c in EDIT_COLUMNS.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+            if size >= RESULT_CHARS:
+                yield packed(out)
+                out, size = [], 0
+    if out:
+        yield packed(out)
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -332,3 +333,11 @@ def test_each_text_meets_the_next(spark, odd, empty):
     assert got[4]["fingerprint"] == got[5]["fingerprint"] and got[5]["near_next"] == 1
     assert winnowing.with_following(empty).count() == 0
     assert winnowing.text_fingerprints(odd).count() == odd.count()
+
+
+def test_fingerprints_leave_a_large_batch_in_parts():
+    texts = [sentence(k, words=400) for k in range(4_000)]
+    n = len(texts)
+    batch = pa.RecordBatch.from_pydict({"range": [0] * n, "guest": [False] * n, "doc_id": list(range(n)), "text": texts})
+    sizes = [(b.num_rows, b.nbytes) for b in winnowing.compare_edits(iter([batch]))]
+    assert sum(rows for rows, _ in sizes) == n - 1 and max(size for _, size in sizes) < 1.1 * winnowing.RESULT_CHARS
