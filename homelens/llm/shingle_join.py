@@ -31,6 +31,7 @@ BAND_MASK = 63  # the lowest bits of a block's key hold its band
 # Sketches that are compared at once, and the most of one group that a task takes: larger groups
 # are cut into parts, and each pair of parts is compared on its own.
 TILE, PART = 256, 1 << 13
+WORDS_COMPARED = 1 << 20
 # Sets that are few enough to send their keys to every task, instead of shuffling all texts.
 FEW = 200_000
 
@@ -68,7 +69,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray, band: int, percent: int) -> tuple[np.ndarray, bytes]:
-    """Keys of the blocks to be looked up in one band, and the sketch folded to a byte a block.
+    """Keys of the blocks to be looked up in one band, and the sketch folded to a byte a block, in whole words.
 
     Similar texts have equal blocks in all places but as many as they may differ in shingles. So
     if both look up one block more than that, chosen by the same rule, they meet. The fullest
@@ -87,7 +88,7 @@ def parity_sketch(shingles: np.ndarray, band: int, percent: int) -> tuple[np.nda
     folded = words.copy()
     for shift in (32, 16, 8):
         folded ^= folded >> np.uint64(shift)
-    return keys[chosen], folded.astype(np.uint8).tobytes()
+    return keys[chosen], folded.astype(np.uint8).tobytes() + bytes(-blocks % 8)
 
 
 SKETCHED = "doc_id long, text_hash long, node long, size long, keys array<long>, sketches array<struct<band:int,bits:binary>>"
@@ -135,20 +136,22 @@ def verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").where(100 * shared >= percent * every).select("a", "b")
 
 
-def nearest_first(groups: DataFrame) -> DataFrame:
-    """For each set, the group leader with which it shares most groups: a cheap first guess."""
-    leaders = groups.groupBy("key").agg(F.min("node").alias("a"))
-    shared = groups.join(leaders, "key").where(F.col("node") != F.col("a")).groupBy(F.col("node").alias("b"), "a").agg(F.count("*").alias("n"))
-    return shared.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many bits each row of ``a`` differs from each row of ``b``."""
+    total, step = np.zeros((len(a), len(b)), dtype=np.int64), max(WORDS_COMPARED // (len(a) * len(b)), 1)
+    for at in range(0, a.shape[1], step):
+        total += np.bitwise_count(a[:, None, at:at + step] ^ b[None, :, at:at + step]).sum(axis=2, dtype=np.int64)
+    return total
 
 
 def _likely_pairs(rows: list[tuple], percent: int, every: bool) -> Iterator[tuple[int, int]]:
     """Pairs of one group that aren't connected yet and whose sketches differ in few enough bits.
 
-    Unless ``every`` pair is asked for, only pairs that connect further members are returned.
+    Unless ``every`` pair is asked for, only pairs that connect further members are returned, the
+    closest ones first: their texts are most likely to be similar.
     """
     nodes, sizes, roots = (np.array(c) for c in list(zip(*rows))[1:4])
-    bits = np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint8).reshape(len(rows), -1)
+    bits = np.frombuffer(b"".join(r[4] for r in rows), dtype=np.uint64).reshape(len(rows), -1)
     parent = {int(r): int(r) for r in roots}
 
     def root(x: int) -> int:
@@ -157,23 +160,23 @@ def _likely_pairs(rows: list[tuple], percent: int, every: bool) -> Iterator[tupl
             x = parent[x]
         return x
 
-    for low in range(0, len(rows), TILE):
-        for high in range(low, len(rows), TILE):
-            a, b = slice(low, low + TILE), slice(high, high + TILE)
-            apart = roots[a, None] != roots[None, b]
-            if not apart.any():
-                continue
-            differing = np.zeros(apart.shape, dtype=np.int64)
-            for column in range(bits.shape[1]):
-                differing += np.bitwise_count(bits[a, column, None] ^ bits[None, b, column])
-            near = apart & (differing * (100 + percent) <= (sizes[a, None] + sizes[None, b]) * (100 - percent))
-            for x, y in zip(*np.nonzero(near)):
-                x, y = x + low, y + high
-                if x < y:
-                    first, second = root(int(roots[x])), root(int(roots[y]))
-                    if every or first != second:
-                        parent[first] = second
-                        yield int(nodes[x]), int(nodes[y])
+    for part in (4,) if every else (1, 2, 3, 4):  # quarters of the most bits in which a pair may differ
+        if not every:
+            roots = np.array([root(r) for r in roots.tolist()])
+        for low in range(0, len(rows), TILE):
+            for high in range(low, len(rows), TILE):
+                a, b = slice(low, low + TILE), slice(high, high + TILE)
+                apart = roots[a, None] != roots[None, b]
+                if not apart.any():
+                    continue
+                allowed = (sizes[a, None] + sizes[None, b]) * (100 - percent) * part
+                for x, y in zip(*np.nonzero(apart & (_differing_bits(bits[a], bits[b]) * (100 + percent) * 4 <= allowed))):
+                    x, y = x + low, y + high
+                    if x < y:
+                        first, second = root(int(roots[x])), root(int(roots[y]))
+                        if every or first != second:
+                            parent[first] = second
+                            yield int(nodes[x]), int(nodes[y])
 
 
 def likely_pairs(groups: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, every: bool) -> DataFrame:
@@ -220,22 +223,17 @@ def candidate_shingles(docs: DataFrame, sets: DataFrame, groups: DataFrame, shin
 def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of every set that is similar to another one, directly or by a chain.
 
-    Copies of a text mostly share their blocks with one of them, so each set is first compared
-    with one other. What then still shares a block but isn't connected is compared by sketch, with
-    few pairs from each group as long as they connect anything, and at last with all pairs left.
+    Sets that share a block are compared by sketch. At first only as many pairs are checked as could
+    connect each group. Where that failed, because a pair only looked similar, all pairs that are
+    still unconnected and look similar are checked, so no link between two groups is lost.
     """
     groups = meeting_groups(sets).checkpoint()
     shingles = candidate_shingles(docs, sets, groups, shingle_words).checkpoint()
-    links = verified(nearest_first(groups), shingles, percent).checkpoint()
-    every = False
-    while True:
-        roots = component_roots(links).checkpoint()
-        more = verified(likely_pairs(groups, sets, roots, percent, every), shingles, percent).checkpoint()
-        found = not more.isEmpty()
-        links = links.unionByName(more)
-        if every:
-            return component_roots(links) if found else roots
-        every = not found
+    alone = groups.select("node", F.col("node").alias("root")).limit(0)
+    links = verified(likely_pairs(groups, sets, alone, percent, every=False), shingles, percent).checkpoint()
+    roots = component_roots(links).checkpoint()
+    more = verified(likely_pairs(groups, sets, roots, percent, every=True), shingles, percent).checkpoint()
+    return roots if more.isEmpty() else component_roots(links.unionByName(more))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 3, percent: int = 90) -> DataFrame:

@@ -74,6 +74,6 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
 
 def test_pairs_of_one_group_connect_it(monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 4)
-    rows = [(0, node, 100, node, bytes([5 * (node // 10)])) for node in range(30)]
+    rows = [(0, node, 500, node, bytes([5 * (node // 10)] * 8)) for node in range(30)]
     few, every = (list(shingle_join._likely_pairs(rows, 99, e)) for e in (False, True))
     assert len(few) == 27 and len(every) == 3 * 45 and set(few) <= set(every)
