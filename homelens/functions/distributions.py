@@ -1,4 +1,4 @@
-"""Upper-tail probabilities of the F and chi-square distributions.
+"""Tail probabilities of the F, chi-square and Student's t distributions.
 
 A test statistic is computed on Spark; its p-value is one number, evaluated here from the
 regularized incomplete beta and gamma functions (continued-fraction and series forms, as in
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 _EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 10_000
@@ -52,15 +54,52 @@ def regularized_beta(a: float, b: float, x: float) -> float:
     return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
 
 
+def _stirling_rest(x: float) -> float:
+    """What Stirling's formula leaves out of log gamma(x), for x of 10 and more."""
+    y = 1.0 / (x * x)
+    return (1 / 12 - y * (1 / 360 - y * (1 / 1260 - y * (1 / 1680 - y * (1 / 1188 - y * 691 / 360360))))) / x
+
+
+def log_beta(a: float, b: float) -> float:
+    """Logarithm of B(a, b), exact also where one argument is huge: no large logarithms are subtracted."""
+    a, b = min(a, b), max(a, b)
+    if b < 10:
+        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return (math.lgamma(a) - (b - 0.5) * math.log1p(a / b) - a * math.log(a + b) + a
+            + _stirling_rest(b) - _stirling_rest(a + b))
+
+
+# From this many degrees of freedom on, the continued fraction loses digits in the tail.
+_MANY = 1_000
+_NODES, _WEIGHTS = np.polynomial.laguerre.laggauss(64)
+
+
 def f_survival(f: float | None, d1: float, d2: float) -> float | None:
-    """P(F > f) for an F(d1, d2) variable."""
+    """P(F > f) for an F(d1, d2) variable.
+
+    With very many degrees of freedom the tail is integrated over its distance from ``f``, where it
+    falls off exponentially, so that its digits don't depend on the number of rows.
+    """
     if f is None or d1 <= 0 or d2 <= 0 or math.isnan(f):
         return None
     if f <= 0:
         return 1.0
     if math.isinf(f):
         return 0.0
-    return regularized_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    a, b = d2 / 2.0, d1 / 2.0
+    if d2 < _MANY:
+        return regularized_beta(a, b, d2 / (d2 + d1 * f))
+    y = d1 * f / (d2 + d1 * f)
+    front = a * math.log1p(-y) - log_beta(a, b)
+    if y < (b + 1.0) / (a + b + 2.0):
+        return 1.0 - math.exp(front + b * math.log(y)) * _beta_continued_fraction(b, a, y) / b
+    beyond = y - (1.0 - y) * np.expm1(-_NODES / a)
+    return math.exp(front + (b - 1.0) * math.log(y)) * float(_WEIGHTS @ (beyond / y) ** (b - 1.0)) / a
+
+
+def t_two_sided(t: float | None, df: float) -> float | None:
+    """P(|T| > |t|) for a Student's t variable with ``df`` degrees of freedom."""
+    return None if t is None else f_survival(t * t, 1.0, df)
 
 
 def regularized_gamma_upper(a: float, x: float) -> float:

@@ -12,10 +12,11 @@ design without intercept). The solves then work on a features-by-features matrix
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +102,59 @@ def moments(df: DataFrame, features: Sequence[str], target: str, by: Sequence[st
     return out
 
 
+def cross_products(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, np.ndarray]:
+    """X'X per ``by`` key (``()`` when ungrouped), where X is a column of ones and then ``columns``.
+
+    One pass: every task multiplies its own rows, and Spark adds up the products. The groups must be
+    few, as each one's matrix reaches the driver. Rows with a missing value are skipped. Columns
+    should lie in a range near zero, since the products are taken about zero.
+    """
+    by, names = list(by), [f"x{i}" for i in range(len(columns))]
+    rows = df.select(*by, *(F.col(c).cast("double").alias(n) for c, n in zip(columns, names))).dropna()
+    size = len(names) + 1
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple, np.ndarray] = {}
+        for batch in batches:
+            for key, part in batch.groupby(by) if by else [((), batch)]:
+                x = np.column_stack([np.ones(len(part)), part[names].to_numpy(dtype=float)])
+                totals[key] = totals.get(key, 0.0) + x.T @ x
+        for key, total in totals.items():
+            yield pd.DataFrame({**dict(zip(by, ([k] * size * size for k in key))), "place": np.arange(size * size), "total": total.ravel()})
+
+    kinds = dict(rows.dtypes)
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in by), "place int, total double"])
+    out: dict[tuple, np.ndarray] = {}
+    for r in rows.mapInPandas(multiply, schema).groupBy(*by, "place").agg(F.sum("total").alias("total")).collect():
+        out.setdefault(tuple(r[c] for c in by), np.zeros(size * size))[r["place"]] = r["total"]
+    return {key: total.reshape(size, size) for key, total in out.items()}
+
+
+def moments_of(products: np.ndarray, names: Sequence[str]) -> Moments:
+    """Centred moments from the cross products of ones, the features ``names`` and the target."""
+    n, mean = products[0, 0], products[0, 1:] / products[0, 0]
+    centred = products[1:, 1:] - n * np.outer(mean, mean)
+    return Moments(list(names), int(n), mean[:-1], float(mean[-1]), centred[:-1, :-1], centred[:-1, -1], float(centred[-1, -1]))
+
+
+def rmse_of(products: np.ndarray, names: Sequence[str], fit: LinearFit) -> float:
+    """Root mean squared error of ``fit`` on the rows whose cross products are given.
+
+    ``names`` are the features in the products, of which the fit may use some.
+    """
+    weights = dict(zip(fit.names, fit.coefficients))
+    residual = np.array([-fit.intercept, *(-weights.get(n, 0.0) for n in names), 1.0])
+    return float(np.sqrt(max(residual @ products @ residual, 0.0) / products[0, 0]))
+
+
+def determined(m: Moments) -> bool:
+    """Whether the rows determine every coefficient of a fit with intercept."""
+    spread = np.sqrt(np.clip(np.diag(m.sxx), 0.0, None))
+    if m.n <= len(m.names) or (spread <= 0).any():
+        return False
+    return bool(np.linalg.eigvalsh(m.sxx / np.outer(spread, spread)).min() > RANK_TOLERANCE)
+
+
 def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, tol: float = RANK_TOLERANCE) -> np.ndarray:
     """Minimum-norm ``w`` minimising ``||y - Xw||`` given ``X'X`` and ``X'y``.
 

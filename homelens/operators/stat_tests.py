@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homelens.functions.distributions import chi2_survival, f_survival
+from homelens.functions.distributions import chi2_survival, f_survival, t_two_sided
 from homelens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_lookup
 
 TEST_SCHEMA = "statistic double, df1 bigint, df2 bigint, p_value double, reject_null boolean"
@@ -144,6 +145,39 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
     return out
 
 
+def t_p_value(statistic: Column, degrees: Column) -> Column:
+    """Two-sided p-value of Student's t; missing where the statistic is."""
+
+    @F.pandas_udf("double")
+    def p_value(statistics: pd.Series, freedom: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(t) else t_two_sided(t, df) for t, df in zip(statistics, freedom)], dtype="float64")
+
+    return p_value(statistic, degrees.cast("double"))
+
+
+def group_mean_tests(df: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
+    """For every value of each dimension, whether the group's mean differs from that of all rows.
+
+    One pass groups the rows by each dimension on its own, and as a whole. Columns: ``dimension``,
+    ``value`` (as a double), ``n``, ``mean_<value>``, ``difference`` from the mean of all rows,
+    ``t_statistic`` and its two-sided ``p_value``. Both are null for a single row and where all
+    values are equal. Rows without ``value`` are skipped; a missing dimension value is no group.
+    """
+    rows = df.where(F.col(value).isNotNull())
+    kinds = F.array(F.struct(F.lit(None).cast("string").alias("dimension"), F.lit(None).cast("double").alias("value")),
+                    *(F.struct(F.lit(d).alias("dimension"), F.col(d).cast("double").alias("value")) for d in dimensions))
+    each = rows.select(F.col(value).cast("double").alias("y"), F.explode(kinds).alias("of")).select("y", "of.dimension", "of.value")
+    each = each.where(F.col("dimension").isNull() | F.col("value").isNotNull())
+    groups = each.groupBy("dimension", "value").agg(F.count("*").alias("n"), F.avg("y").alias("mean"), F.stddev_samp("y").alias("deviation"),
+                                                    (F.min("y") < F.max("y")).alias("varies"))
+    whole = groups.where(F.col("dimension").isNull()).select(F.col("mean").alias("mean_of_all"))  # one row
+    difference = F.col("mean") - F.col("mean_of_all")
+    tested = groups.where(F.col("dimension").isNotNull()).join(F.broadcast(whole)).select(
+        "dimension", "value", "n", F.col("mean").alias(f"mean_{value}"), difference.alias("difference"),
+        F.when(F.col("varies"), difference / (F.col("deviation") / F.sqrt("n"))).alias("t_statistic"))
+    return tested.withColumn("p_value", t_p_value(F.col("t_statistic"), F.col("n") - 1))
+
+
 def decision_rows(results: dict[tuple, dict], test: str, alpha: float = 0.05) -> list[tuple]:
     """Flatten test results into ``(*key, test, statistic, df1, df2, p_value, reject_null)`` rows."""
     rows = []

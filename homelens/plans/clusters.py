@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.operators import clustering as K
-from homelens.operators import features
+from homelens.operators import features, regression
 from homelens.operators.quantiles import exact_quantiles, quantile_lookup
 from homelens.plans import housing
 from homelens.plans import presets as P
@@ -148,6 +148,44 @@ def cluster_features(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumns(dummies)
 
 
+def feature_lift(frame: DataFrame, base: list[str], sets: dict[str, list[str]], target: str) -> DataFrame:
+    """What further sets of features add to a linear model, on every split of ``frame``.
+
+    Least-squares models with intercept are fitted on the rows whose ``split`` is ``train``: on
+    ``base``, on ``base`` and each of the named ``sets``, and on ``all`` of them. One matrix of cross
+    products for each split holds all that the models and their errors need. Columns: ``model``,
+    ``split``, ``n``, ``rmse`` and ``gain``, by how much the error lies below that of ``base``.
+    """
+    names = [*base, *(c for columns in sets.values() for c in columns)]
+    products = {split: m for (split,), m in regression.cross_products(frame, [*names, target], by=["split"]).items()}
+    rows = []
+    if "train" in products:
+        train = regression.moments_of(products["train"], names)
+        models = {"base": base, **{name: [*base, *columns] for name, columns in sets.items()}, "all": names}
+        fits = {name: regression.least_squares(train.subset(columns)) for name, columns in models.items()}
+        for split, m in products.items():
+            errors = {name: regression.rmse_of(m, names, fit) for name, fit in fits.items()}
+            rows += [(name, split, round(m[0, 0]), error, errors["base"] - error) for name, error in errors.items()]
+    return frame.sparkSession.createDataFrame(rows, "model string, split string, n bigint, rmse double, gain double")
+
+
+def cluster_feature_lift(spark: SparkSession, root: str) -> DataFrame:
+    """How much cluster indicators improve the linear model of estimate error on each split.
+
+    Clusters and models are fitted on the train rows only; rows of other splits take their nearest
+    centroid.
+    """
+    from homelens.plans.models import split_and_scale
+
+    frame = split_and_scale(spark, root)
+    fits = fit_presets(frame.filter(F.col("split") == "train"))
+    sets = {preset: [f"{preset}_cluster_{i}" for i in range(c.k)] for preset, c in fits.items()}
+    labelled = frame.withColumns({f"{preset}_cluster": K.nearest_cluster(c.columns, c.centroids) for preset, c in fits.items()})
+    flagged = labelled.withColumns({name: (F.col(f"{preset}_cluster") == i).cast("double")
+                                    for preset, names in sets.items() for i, name in enumerate(names)})
+    return feature_lift(flagged, _scaled(P.MODEL_FEATURES), sets, "logerror")
+
+
 def cluster_error_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per clustering preset and cluster, on the modelling train rows: rows, mean, exact median,
     sample deviation, minimum and maximum of estimate error.

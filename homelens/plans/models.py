@@ -177,6 +177,30 @@ def county_split_errors(spark: SparkSession, root: str) -> DataFrame:
         regression.rmse_expr("logerror", regression.least_squares(m).prediction()).alias("linear_rmse"))
 
 
+def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well earlier sales alone would have predicted each month's estimate errors.
+
+    For every month, the mean baseline and the linear model are fitted on all earlier months. One
+    pass gives each month's cross products; their running sums are the earlier months', so no
+    row is read again. The linear error is missing while earlier sales don't determine the model.
+    """
+    names = P.MODEL_FEATURES
+    with cached(housing.clean_homes(spark, root)) as homes:
+        scaled = features.min_max_scale(homes, names, suffix="").withColumn("month", F.trunc("transactiondate", "month"))
+        by_month = regression.cross_products(scaled, [*names, "logerror"], by=["month"])
+    rows, before = [], None
+    for (month,), products in sorted(by_month.items()):
+        baseline = linear = None
+        if before is not None:
+            earlier = regression.moments_of(before, names)
+            baseline = regression.rmse_of(products, names, regression.LinearFit([], np.zeros(0), earlier.y_mean))
+            if regression.determined(earlier):
+                linear = regression.rmse_of(products, names, regression.least_squares(earlier))
+        rows.append((month, 0 if before is None else round(before[0, 0]), round(products[0, 0]), baseline, linear))
+        before = products if before is None else before + products
+    return spark.createDataFrame(rows, "month date, n_train bigint, n bigint, baseline_rmse double, linear_rmse double")
+
+
 def score_unsold_homes(spark: SparkSession, root: str) -> DataFrame:
     """Predicted estimate error of every clean home without a recorded sale.
 

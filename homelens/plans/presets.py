@@ -121,6 +121,9 @@ CLUSTER_PRESETS = {
 KMEANS_SEED = 13
 ELBOW_K_RANGE = range(2, 20)
 
+# Columns whose values are tested for an unusual estimate error.
+HOTSPOT_DIMENSIONS = ["fips", "regionidcity", "bathroomcnt", "bedroomcnt"]
+
 # Imputation presets.
 WHOLE_TABLE_MEDIAN = ["regionidcity", "regionidzip", "yearbuilt", "censustractandblock"]
 WHOLE_TABLE_MEAN = ["lotsizesquarefeet", "finishedsquarefeet12", "calculatedbathnbr"]

@@ -36,6 +36,12 @@ def kruskal_by_county(spark: SparkSession, root: str) -> DataFrame:
     return _county_test(spark, root, "kruskal")
 
 
+def error_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Where the estimate error is unusually high or low: every county, city, and number of bathrooms
+    and bedrooms against the mean of all clean homes."""
+    return H.group_mean_tests(housing.clean_homes(spark, root), P.HOTSPOT_DIMENSIONS, "logerror")
+
+
 def cluster_hypothesis_tests(spark: SparkSession, root: str) -> DataFrame:
     """For each clustering preset, ANOVA, Levene and Kruskal-Wallis tests of estimate error across
     its clusters, with the decision at 0.05. All presets are tested together: rows are labelled
