@@ -1,38 +1,32 @@
 """Exact and approximate quantiles that stay distributed at any size.
 
 Exact quantiles interpolate linearly between order statistics (position ``p * (n - 1)`` of the
-``n`` sorted non-null values), the convention of the common data-frame libraries.
+``n`` sorted values), the convention of the common data-frame libraries.
 
 Spark's exact ``percentile`` aggregate merges every distinct value of a group in one task. Here
-an exact quantile takes two passes instead:
-
-1. one aggregate gives each (group, column) its count and an approximate bracket ``[lo, hi]``
-   around every wanted rank (``percentile_approx``, whose rank error is bounded);
-2. one aggregate counts, per bracket, the values below ``lo`` and each distinct value inside
-   ``[lo, hi]``. Only those bracket counts reach the driver; their number is bounded by the
-   sketch's error, not by the data. A bracket that could still hold more than
-   ``MAX_BRACKET_VALUES`` distinct values is first narrowed by a finer sketch of its own values.
-
-The driver then walks each short sorted bracket to the wanted order statistics. If a bracket
-missed its rank (possible only through the sketch's probabilistic edge), its margin widens
-and the pass repeats.
+the wanted ranks are closed in on by counting: all values of a column are sorted into a fixed number
+of ranges, and the range that holds a rank is divided anew, until it holds one value or so few that
+they can be listed. Doubles are counted by their bits, which sort like the numbers, so a few
+passes reach the last digit whatever the values are. The driver gets a fixed number of counts for
+each column, group and rank.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MIN_ACCURACY = 10_000
-_MAX_ACCURACY = 1_000_000
-# Most distinct values of one bracket brought to the driver; wider brackets are narrowed first.
-MAX_BRACKET_VALUES = 50_000
-GRID = 256
-GRID_ACCURACY = 100_000
+# Ranges into which one pass divides the surroundings of a rank; no more values are ever listed.
+RANGES = 512
+_LEAST, _MOST = -(1 << 63), (1 << 63) - 1
 
 
 def _long_form(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -65,188 +59,116 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     return out
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    by: Sequence[str] = ()) -> list[dict]:
-    """Exact interpolated quantiles per (group, column), computed in two distributed passes.
+def _codes(values: np.ndarray) -> np.ndarray:
+    """Whole numbers in the order of the doubles ``values``; of both zeros only the positive one occurs."""
+    bits = (values + 0.0).view(np.int64)
+    return bits ^ ((bits >> 63) & np.int64(_MOST))
+
+
+def _value(code: int) -> float:
+    return float(np.array([code ^ (_MOST if code < 0 else 0)], dtype=np.int64).view(np.float64)[0])
+
+
+@dataclass
+class _Span:
+    """Codes from ``low`` to ``high`` with ``before`` smaller ones below; ``ranks`` are looked for inside."""
+    low: int = _LEAST
+    high: int = _MOST
+    before: int = 0
+    listed: bool = False
+    ranks: list[int] = field(default_factory=list)
+
+    def edges(self) -> np.ndarray:
+        """Where each range after the first one begins."""
+        width = (self.high - self.low) // RANGES + 1
+        return np.array(range(self.low + width, self.high + 1, width), dtype=np.int64)
+
+
+def _counted(df: DataFrame, columns: Sequence[str], spans: dict[tuple[int, int], list[_Span]]) -> dict[tuple, list[tuple]]:
+    """For each (group, column, span), its ranges as sorted (lowest code, highest code, count)."""
+    edges = {key: [None if s.listed else s.edges() for s in own] for key, own in spans.items()}
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, pd.DataFrame] = {}
+        for batch in batches:
+            for group, part in batch.groupby("group"):
+                for c in range(len(columns)):
+                    if (group, c) not in spans:
+                        continue
+                    values = part[f"v{c}"].to_numpy(dtype=float)
+                    codes = np.sort(_codes(values[~np.isnan(values)]))
+                    for k, (span, inner) in enumerate(zip(spans[group, c], edges[group, c])):
+                        inside = codes[np.searchsorted(codes, span.low):np.searchsorted(codes, span.high, side="right")]
+                        if not len(inside):
+                            continue
+                        if span.listed:
+                            start = np.flatnonzero(np.concatenate([[True], inside[1:] != inside[:-1]]))
+                            place = inside[start]
+                        else:
+                            cuts = np.concatenate([[0], np.searchsorted(inside, inner)])
+                            place = np.flatnonzero(np.diff(np.append(cuts, len(inside))))
+                            start = cuts[place]
+                        end = np.append(start[1:], len(inside))
+                        found = pd.DataFrame({"place": place, "n": end - start, "low": inside[start], "high": inside[end - 1]})
+                        key = (group, c, k)
+                        if key in sums:
+                            found = pd.concat([sums[key], found]).groupby("place", as_index=False).agg({"n": "sum", "low": "min", "high": "max"})
+                        sums[key] = found
+        for (group, c, k), found in sums.items():
+            yield found.assign(group=group, c=c, k=k)[["group", "c", "k", "place", "n", "low", "high"]]
+
+    counts = (df.mapInPandas(count, "group long, c int, k int, place long, n long, low long, high long")
+              .groupBy("group", "c", "k", "place").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
+    out: dict[tuple, list[tuple]] = defaultdict(list)
+    for r in counts.collect():
+        out[r["group"], r["c"], r["k"]].append((r["low"], r["high"], r["n"]))
+    return {key: sorted(ranges) for key, ranges in out.items()}
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> list[dict]:
+    """Exact interpolated quantiles per (group, column).
 
     Returns rows ``{**group, "column", "p", "value"}``; ``value`` is None for a column without
-    values in that group. NULLs are ignored.
+    values in that group. Missing values and NaN are ignored. There should be few groups, since
+    the driver keeps the ranks of each.
     """
     by = list(by)
-    probs = list(probs)
-    long = _long_form(df, columns, by).persist()
+    number = F.xxhash64(*(c for b in by for c in (F.col(b).isNull(), F.col(b)))) if by else F.lit(0).cast("long")
+    numbered = df.select(*by, number.alias("group"), *(F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns))).persist()
     try:
-        counts = (long.groupBy(*by, "__col").agg(F.count(F.lit(1)).alias("n")).collect())
-        n_of = {(tuple(r[b] for b in by), r["__col"]): r["n"] for r in counts}
-        if not n_of:
-            return _assemble(by, columns, probs, {}, {})
-        largest = max(n_of.values())
-        accuracy = int(min(_MAX_ACCURACY, max(_MIN_ACCURACY, largest // 50_000)))
-        margin = 3.0 / accuracy
-        results: dict = {}
-        pending = list(range(len(probs)))
-        while pending:
-            brackets = _brackets(long, by, probs, pending, accuracy, margin)
-            # Rows a bracket can hold: its probability width plus the sketch's rank error.
-            width = 2 * margin + 2.0 / accuracy
-            bound = {key: math.ceil(width * n_of[key[0]]) + 2 for key in brackets}
-            brackets = _narrow(long, by, probs, brackets, n_of, bound)
-            missed = _select_in_brackets(long, by, probs, pending, brackets, n_of, results)
-            if not missed:
-                break
-            if margin >= 1.0:
-                raise RuntimeError("quantile brackets missed their ranks over the whole range")
-            pending = sorted(missed)
-            # Whole-range brackets (margin 1) are exact by construction, so this ends.
-            margin = min(1.0, margin * 8)
-        return _assemble(by, columns, probs, n_of, results)
+        groups = {r["group"]: tuple(r[b] for b in by) for r in numbered.select("group", *by).distinct().collect()} if by else {0: ()}
+        rows = numbered.select("group", *(f"v{i}" for i in range(len(columns))))
+        spans = {(g, c): [_Span()] for g in groups for c in range(len(columns))}
+        found: dict[tuple[int, int], dict[int, float]] = defaultdict(dict)
+        sizes: dict[tuple[int, int], int] = {}
+        while spans:
+            counts, closer = _counted(rows, columns, spans), defaultdict(list)
+            for (g, c), own in spans.items():
+                for k, span in enumerate(own):
+                    ranges = counts.get((g, c, k), [])
+                    if (g, c) not in sizes:  # the first pass tells how many values there are
+                        n = sizes[g, c] = sum(r[2] for r in ranges)
+                        span.ranks = sorted({f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)}) if n else []
+                    before = span.before
+                    for low, high, n in ranges:
+                        ranks = [r for r in span.ranks if before <= r < before + n]
+                        if low == high:
+                            found[g, c].update((r, _value(low)) for r in ranks)
+                        elif ranks:
+                            closer[g, c].append(_Span(low, high, before, n <= RANGES, ranks))
+                        before += n
+            spans = dict(closer)
     finally:
-        long.unpersist()
-
-
-def _brackets(long: DataFrame, by: list[str], probs: list[float], pending: list[int],
-              accuracy: int, margin: float) -> dict:
-    """Per (group, column, prob index): a (lo, hi) value bracket; None marks an open end."""
-    edges = []
-    for i in pending:
-        edges.append(max(0.0, probs[i] - margin))
-        edges.append(min(1.0, probs[i] + margin))
-    rows = (long.groupBy(*by, "__col")
-            .agg(F.percentile_approx("__val", edges, accuracy).alias("q"))
-            .collect())
-    out = {}
-    for r in rows:
-        g = (tuple(r[b] for b in by), r["__col"])
-        for j, i in enumerate(pending):
-            lo_p, hi_p = edges[2 * j], edges[2 * j + 1]
-            lo = None if lo_p <= 0.0 else r["q"][2 * j]
-            hi = None if hi_p >= 1.0 else r["q"][2 * j + 1]
-            out[(g, i)] = (lo, hi)
-    return out
-
-
-def _bounds_frame(long: DataFrame, by: list[str], brackets: dict) -> DataFrame:
-    """One row per (group, column, prob index) bracket: bounded by groups x columns x probs."""
-    table = [(*g, c, i, lo, hi) for ((g, c), i), (lo, hi) in brackets.items()]
-    schema = ", ".join([f"`{b}` {t}" for b, t in _by_types(long, by)]
-                       + ["`__col` string", "__i int", "__lo double", "__hi double"])
-    return long.sparkSession.createDataFrame(table, schema=schema)
-
-
-def _below_inside() -> tuple:
-    below = F.col("__lo").isNotNull() & (F.col("__val") < F.col("__lo"))
-    inside = ((F.col("__lo").isNull() | (F.col("__val") >= F.col("__lo")))
-              & (F.col("__hi").isNull() | (F.col("__val") <= F.col("__hi"))))
-    return below, inside
-
+        numbered.unpersist()
 
-def _narrow(long: DataFrame, by: list[str], probs: list[float], brackets: dict, n_of: dict,
-            row_bound: dict, max_values: int | None = None, rounds: int = 4) -> dict:
-    """Shrink brackets that may hold more than ``max_values`` distinct values.
-
-    A bracket whose row count bound (from the sketch's error) is already small is left alone,
-    without a pass. Otherwise one aggregate counts each bracket's rows below and its distinct
-    values inside; a wide bracket is cut to the grid cells around its ranks, from a
-    ``GRID``-point sketch of its own values. Each round shrinks a bracket about ``GRID / 3``
-    times; a bracket that cannot shrink (one value repeated) stays as it is.
-    """
-    max_values = MAX_BRACKET_VALUES if max_values is None else max_values
-    open_keys = {key for key in brackets if row_bound[key] > max_values}
-    for _ in range(rounds):
-        if not open_keys:
-            break
-        current = {key: brackets[key] for key in open_keys}
-        joined = long.join(F.broadcast(_bounds_frame(long, by, current)), on=[*by, "__col"], how="inner")
-        below, inside = _below_inside()
-        stats = (joined.groupBy(*by, "__col", "__i")
-                 .agg(F.count_if(below).alias("nb"), F.count_if(inside).alias("ni"),
-                      F.approx_count_distinct(F.when(inside, F.col("__val"))).alias("nd"))
-                 .collect())
-        wide = {}
-        for r in stats:
-            key = ((tuple(r[b] for b in by), r["__col"]), r["__i"])
-            if r["nd"] > max_values:
-                wide[key] = (r["nb"], r["ni"])
-        if not wide:
-            break
-        grid = [j / GRID for j in range(GRID + 1)]
-        sketch = (joined.filter(inside).groupBy(*by, "__col", "__i")
-                  .agg(F.percentile_approx("__val", grid, GRID_ACCURACY).alias("q"))
-                  .collect())
-        progressed = set()
-        for r in sketch:
-            key = ((tuple(r[b] for b in by), r["__col"]), r["__i"])
-            if key not in wide:
-                continue
-            nb, ni = wide[key]
-            pos = probs[key[1]] * (n_of[key[0]] - 1)
-            span = max(ni - 1, 1)
-            rel_lo = (math.floor(pos) - nb) / span
-            rel_hi = (math.ceil(pos) - nb) / span
-            lo = r["q"][max(0, math.floor(rel_lo * GRID) - 1)]
-            hi = r["q"][min(GRID, math.ceil(rel_hi * GRID) + 1)]
-            if (lo, hi) != brackets[key]:
-                brackets[key] = (lo, hi)
-                progressed.add(key)
-        open_keys = progressed
-    return brackets
-
-
-def _select_in_brackets(long: DataFrame, by: list[str], probs: list[float], pending: list[int],
-                        brackets: dict, n_of: dict, results: dict) -> set[int]:
-    """Count values below and inside each bracket, then pick the order statistics."""
-    joined = long.join(F.broadcast(_bounds_frame(long, by, brackets)), on=[*by, "__col"], how="inner")
-    below, inside = _below_inside()
-    tallied = (joined.filter(below | inside)
-               .withColumn("__key", F.when(below, F.lit(None).cast("double")).otherwise(F.col("__val")))
-               .groupBy(*by, "__col", "__i", "__key").agg(F.count(F.lit(1)).alias("cnt"))
-               .collect())
-    per_bracket: dict = defaultdict(lambda: [0, []])
-    for r in tallied:
-        key = ((tuple(r[b] for b in by), r["__col"]), r["__i"])
-        if r["__key"] is None:
-            per_bracket[key][0] += r["cnt"]
-        else:
-            per_bracket[key][1].append((r["__key"], r["cnt"]))
-    missed = set()
-    for (g, i), _ in brackets.items():
-        n = n_of[g]
-        below_count, values = per_bracket[(g, i)]
-        values.sort()
-        pos = probs[i] * (n - 1)
-        lo_rank, hi_rank = math.floor(pos), math.ceil(pos)
-        lo_v = _order_statistic(values, lo_rank - below_count)
-        hi_v = _order_statistic(values, hi_rank - below_count)
-        if lo_v is None or hi_v is None:
-            missed.add(i)
-            continue
-        results[(g, i)] = lo_v + (pos - lo_rank) * (hi_v - lo_v)
-    return missed
-
-
-def _order_statistic(values: list[tuple[float, int]], index: int) -> float | None:
-    if index < 0:
-        return None
-    seen = 0
-    for value, count in values:
-        seen += count
-        if index < seen:
-            return value
-    return None
-
-
-def _by_types(df: DataFrame, by: list[str]) -> list[tuple[str, str]]:
-    types = dict(df.dtypes)
-    return [(b, types[b]) for b in by]
-
-
-def _assemble(by: list[str], columns: Sequence[str], probs: list[float], n_of: dict, results: dict) -> list[dict]:
-    groups = sorted({g for g, _ in n_of}, key=lambda t: tuple((x is None, x) for x in t)) if by else [()]
     out = []
-    for g in groups:
-        for c in columns:
-            for i, p in enumerate(probs):
-                out.append({**dict(zip(by, g)), "column": c, "p": p, "value": results.get(((g, c), i))})
+    for g, key in sorted(groups.items(), key=lambda item: tuple((x is None, x) for x in item[1])):
+        for c, column in enumerate(columns):
+            for p in probs:
+                at, values = p * (sizes[g, c] - 1), found[g, c]
+                low = values.get(math.floor(at))
+                value = None if low is None else low + (at - math.floor(at)) * (values[math.ceil(at)] - low)
+                out.append({**dict(zip(by, key)), "column": column, "p": p, "value": value})
     return out
 
 

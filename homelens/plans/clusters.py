@@ -64,10 +64,14 @@ PRESET_STARTS = 3
 
 
 def sweep(homes: DataFrame, ks, starts: int = ELBOW_STARTS) -> dict[tuple[str, int], K.Clustering]:
-    """Every preset at every k, each from several seeds, fitted together in one batch."""
+    """Every preset at every k, each from several seeds, fitted together in one batch.
+
+    A k above a preset's number of distinct points is left out.
+    """
     specs = [K.ModelSpec((preset, k), tuple(_scaled(cols)), k, P.KMEANS_SEED)
              for preset, (cols, _) in P.CLUSTER_PRESETS.items() for k in ks]
-    return K.best_of_starts(homes, specs, P.KEYS, starts)
+    fits = K.best_of_starts(homes, specs, P.KEYS, starts)
+    return {(preset, k): fit for (preset, k), fit in fits.items() if fit.k == k}
 
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
@@ -140,8 +144,8 @@ def cluster_features(spark: SparkSession, root: str) -> DataFrame:
         out = out.withColumn(f"{preset}_cluster", K.nearest_cluster(c.columns, c.centroids))
     loc = fits["location"].centroids
     out = out.withColumns({
-        "centroid_latitude": F.element_at(F.array(*[F.lit(c[0]) for c in loc]), F.col("location_cluster") + 1),
-        "centroid_longitude": F.element_at(F.array(*[F.lit(c[1]) for c in loc]), F.col("location_cluster") + 1),
+        name: F.element_at(F.array(*[F.lit(c[i]) for c in loc]).cast("array<double>"), F.col("location_cluster") + 1)
+        for i, name in enumerate(["centroid_latitude", "centroid_longitude"])
     })
     dummies = {f"{preset}_cluster_{i}": (F.col(f"{preset}_cluster") == i).cast("int")
                for preset, c in fits.items() for i in range(c.k)}

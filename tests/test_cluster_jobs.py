@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from homelens.plans import clusters
+from homelens.plans import presets as P
 from homelens.plans.models import split_and_scale
 
 
@@ -36,3 +38,35 @@ def test_choose_k_takes_the_sharpest_bend(spark):
     got = {r["preset"]: r for r in clusters.choose_k(elbow, range(2, 7)).collect()}
     assert {p: (r["k"], r["bend"]) for p, r in got.items()} == {"bent": (4, 25.0), "tied": (3, 8.0), "short": (3, 8.0)}
     assert got["short"]["totals"] == [9.0, 0.5, 0.0, 0.0, 0.0]
+
+
+def test_elbow_and_its_choice(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(P, "ELBOW_K_RANGE", range(2, 6))
+    elbow = clusters.kmeans_elbow(spark, odd_dir).toPandas()
+    homes = clusters.scaled_for_clustering(spark, odd_dir, sorted({c for cs, _ in P.CLUSTER_PRESETS.values() for c in cs}))
+    points = homes.toPandas()
+    homes.unpersist()
+    for (preset, k), rows in elbow.groupby(["preset", "k"]):
+        x = points[[f"{c}_scaled" for c in P.CLUSTER_PRESETS[preset][0]]].to_numpy()
+        centroids = np.array(rows.sort_values("cluster")["centroid"].tolist())
+        nearest = ((x[:, None] - centroids) ** 2).sum(axis=2)
+        assert len(rows) == k and rows["size"].sum() == len(x) and rows["size"].min() > 0
+        assert rows["sse"].sum() == pytest.approx(nearest.min(axis=1).sum(), abs=1e-9)
+    totals = elbow.groupby(["preset", "k"])["sse"].sum()
+    chosen = clusters.choose_k(spark.createDataFrame(elbow[["preset", "k", "sse"]]), P.ELBOW_K_RANGE).collect()
+    assert {r["preset"] for r in chosen} == set(P.CLUSTER_PRESETS)
+    for r in chosen:
+        assert r["totals"] == pytest.approx([totals[r["preset"], k] for k in P.ELBOW_K_RANGE])
+        bends = np.diff(r["totals"], 2)
+        assert r["k"] == 3 + int(np.argmax(bends)) and r["bend"] == pytest.approx(bends.max())
+
+
+def test_cluster_features_mark_the_nearest_centroid(spark, odd_dir):
+    rows = clusters.cluster_features(spark, odd_dir).toPandas()
+    for preset, (_, k) in P.CLUSTER_PRESETS.items():
+        flags = rows[[f"{preset}_cluster_{i}" for i in range(k)]].to_numpy()
+        assert (flags.sum(axis=1) == 1).all() and (flags.argmax(axis=1) == rows[f"{preset}_cluster"]).all()
+    centroids = rows.groupby("location_cluster")[["centroid_latitude", "centroid_longitude"]]
+    assert (centroids.nunique() == 1).all(axis=None)
+    train = rows[rows["split"] == "train"].groupby("location_cluster")
+    assert train["latitude_scaled"].mean().to_numpy() == pytest.approx(centroids.first()["centroid_latitude"].to_numpy(), abs=1e-9)

@@ -150,10 +150,10 @@ def test_group_means_and_profile(frame):
 
 
 @pytest.mark.parametrize("values", ["spread", "repeated"])
-def test_exact_quantiles_with_narrowed_brackets(spark, monkeypatch, values):
-    """Brackets forced to narrow (tiny value limit) still give the exact order statistics."""
+def test_exact_quantiles_close_in_over_many_passes(spark, monkeypatch, values):
+    """With few ranges for each pass, the order statistics are still exact."""
     from homelens.operators import quantiles
-    monkeypatch.setattr(quantiles, "MAX_BRACKET_VALUES", 3)
+    monkeypatch.setattr(quantiles, "RANGES", 16)
     rng = np.random.default_rng(4)
     v = rng.normal(size=5000) if values == "spread" else np.round(rng.normal(size=5000), 1)
     df = spark.createDataFrame([(float(x),) for x in v], "v double")
@@ -161,3 +161,24 @@ def test_exact_quantiles_with_narrowed_brackets(spark, monkeypatch, values):
     q = quantile_lookup(exact_quantiles(df, ["v"], probs))[((), "v")]
     for p in probs:
         assert q[p] == pytest.approx(np.quantile(v, p))
+
+
+def test_exact_quantiles_of_difficult_values(spark):
+    """Values over the whole range of doubles, many repeats, both zeros, missing groups, one value, none."""
+    pick = np.random.default_rng(5)
+    wide = np.concatenate([10.0 ** pick.uniform(-300, 300, 3_000) * pick.choice([-1, 1], 3_000), [0.0, -0.0, 5e-324, -1.7e308]])
+    close = 1.0 + np.arange(3_004) * 2.0 ** -52
+    repeated = np.where(pick.random(3_004) < 0.9, 7.0, pick.normal(size=3_004))
+    group = [None if k % 3 == 0 else k % 3 for k in range(3_004)]
+    frame = pd.DataFrame({"wide": wide, "close": close, "repeated": repeated, "empty": np.nan})
+    rows = [(g, *(None if np.isnan(v) else float(v) for v in r)) for g, r in zip(group, frame.to_numpy())] + [(9, 4.0, None, None, None)]
+    df = spark.createDataFrame(rows, "g int, wide double, close double, repeated double, empty double")
+    probs, columns = [0.0, 0.25, 0.5, 0.999, 1.0], list(frame)
+    got = quantile_lookup(exact_quantiles(df, columns, probs, by=["g"]), by=["g"])
+    for g in (None, 1, 2):
+        own = frame[[x == g for x in group]]
+        for c in ("wide", "close", "repeated"):
+            assert [got[(g,), c][p] for p in probs] == pytest.approx(np.quantile(own[c], probs).tolist(), rel=1e-15)
+    assert set(got[(9,), "wide"].values()) == {4.0} and set(got[(9,), "close"].values()) == {None}
+    assert {v for (_, c), q in got.items() if c == "empty" for v in q.values()} == {None}
+    assert {r["value"] for r in exact_quantiles(df.limit(0), ["wide"], probs)} == {None}
