@@ -8,10 +8,12 @@ number are aligned with the passage, letter by letter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ EDIT_SHARE = 0.05
 PIECE = 400
 # Benchmark text that one pass over the documents looks for; more text takes more passes.
 CHARS_PER_PASS = 8_000_000
+# Long texts are searched in windows of this many characters, which overlap by more than the longest
+# occurrence of a piece; a window with more meetings of equal q-grams than this is halved.
+WINDOW, OVERLAP, MEETINGS = 1 << 16, 3 * PIECE, 1 << 21
 SLOTS = 22  # bits of the table that sorts out most positions at once
 
 MATCH = "array<struct<item_id:long,edits:int,end:int>>"
@@ -57,13 +62,38 @@ class PassageIndex:
         self.slots[(self.hashes >> np.uint64(64 - SLOTS)).astype(np.int64)] = True
 
     def search(self, text: str | None) -> list[tuple[int | None, int, int]]:
-        """Item, edits and end position of the best occurrence of each item in the text."""
-        codes = folded(text)
-        hashes = gram_hashes(codes, GRAM)
-        at = np.flatnonzero(self.slots[(hashes >> np.uint64(64 - SLOTS)).astype(np.int64)])
-        if not len(at):
-            return []
-        low, high = (np.searchsorted(self.hashes, hashes[at], side=s) for s in ("left", "right"))
+        """Item, edits and end position of the best occurrence of each item in the text.
+
+        A long text is searched in overlapping windows that hold every possible occurrence whole. A
+        window in which q-grams meet too often is halved. A window whose text came up before
+        is passed over: the earlier occurrence counts.
+        """
+        codes, best, seen = folded(text), {}, set()
+        windows = [(at, min(at + WINDOW + OVERLAP, len(codes))) for at in range(0, max(len(codes) - OVERLAP, 1), WINDOW)][::-1]
+        while windows:
+            start, end = windows.pop()
+            part = codes[start:end]
+            if len(codes) > len(part):
+                digest = xxhash.xxh3_128_digest(part.tobytes())
+                if digest in seen:
+                    continue
+                seen.add(digest)
+            hashes = gram_hashes(part, GRAM)
+            at = np.flatnonzero(self.slots[(hashes >> np.uint64(64 - SLOTS)).astype(np.int64)])
+            if not len(at):
+                continue
+            low, high = (np.searchsorted(self.hashes, hashes[at], side=s) for s in ("left", "right"))
+            if (high - low).sum() > MEETINGS and len(part) > 2 * OVERLAP:
+                half = (start + end) // 2
+                windows += [(half - OVERLAP // 2, end), (start, half + OVERLAP // 2)]
+                continue
+            for item, edits, last in self._search_window(part, at, low, high):
+                if item not in best or (edits, start + last) < best[item]:
+                    best[item] = (edits, start + last)
+        return [(item, edits, end) for item, (edits, end) in best.items()]
+
+    def _search_window(self, codes: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
+        """Occurrences in a window, of whose q-grams those at ``at`` meet the index from ``low`` to ``high``."""
         times = high - low
         entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
         passage = self.passage[entry]
@@ -75,14 +105,14 @@ class PassageIndex:
         first = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])[:keys.shape[1]])
         shared = np.diff(np.append(first, keys.shape[1]))
         passage, band = keys[:, first]
-        enough = shared >= self.needed[passage]
-        best: dict[int | None, tuple[int, int]] = {}
+        enough, exact = shared >= self.needed[passage], -1
         for p, b in zip(passage[enough].tolist(), band[enough].tolist()):
+            if p == exact:  # bands come in order, so a later one can't end earlier without edits
+                continue
             edits, end = self._align(codes, p, b)
-            item = self.item_ids[p]
-            if edits <= self.edits[p] and (item not in best or (edits, end) < best[item]):
-                best[item] = (edits, end)
-        return [(item, edits, end) for item, (edits, end) in best.items()]
+            if edits <= self.edits[p]:
+                yield self.item_ids[p], edits, end
+                exact = p if edits == 0 else exact
 
     def _align(self, codes: np.ndarray, passage: int, band: int) -> tuple[int, int]:
         """Fewest edits between a passage and any part of the text inside a band, and that part's end."""
