@@ -8,12 +8,14 @@ order, epoch after epoch, until its budget is used up.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homelens.session import ensure_checkpoint_dir
+from homelens.session import ensure_checkpoint_dir, scratch_path
+from homelens.sources.files import write_and_read
 from homelens.sources.tables import table_path
 
 # Leaves are cut by ranges of the order's hash: 2^12 ranges, of which one is sorted.
@@ -108,7 +110,9 @@ def mixture_plan(units: DataFrame, levels: Sequence[str], weights: Sequence[Mapp
     last = (inside.withColumn("upto", F.col("before") + F.sum("tokens").over(place)).where(F.col("upto") <= F.col("rest"))
             .groupBy(*levels).agg(F.max(F.struct("order", "doc_id")).alias("last")))
     ends = _with_node(cuts.drop("before"), last, levels, "left")
-    return _with_node(leaves.select(*levels, "epochs", "budget"), ends, levels, "left").checkpoint()
+    plan = _with_node(leaves.select(*levels, "epochs", "budget"), ends, levels, "left")
+    # Stored, so that its size is known: documents then needn't be shuffled to meet a small plan.
+    return write_and_read(plan.coalesce(1), scratch_path(units.sparkSession, f"mixture-plan-{uuid.uuid4().hex}"))
 
 
 def _order(seed: Column, epoch: Column, doc_id: Column) -> Column:
