@@ -173,7 +173,7 @@ class SegmentField:
         return forward, backward
 
 
-def training_stretches(texts: Iterable[str], most: int = 1500) -> list[tuple[str, int, int, set[Span]]]:
+def training_stretches(texts: Iterable[str]) -> list[tuple[str, int, int, set[Span]]]:
     """Stretches of text with the patterns' finds, and variants that the patterns don't know."""
     found = []
     for text in texts:
@@ -193,16 +193,31 @@ def training_stretches(texts: Iterable[str], most: int = 1500) -> list[tuple[str
                     continue
                 varied = piece[:start] + part + piece[end:]
                 found.append((varied, 0, len(varied), {(kind, start, start + len(part))}))
-            if len(found) >= most:
-                return found
     return found
 
 
-def learned_field(docs: DataFrame, most_docs: int = 600, most_chars: int = 20_000) -> SegmentField:
-    """A field learned from a bounded sample: the documents with digits or @ that come first by hash."""
-    rows = (docs.where(F.col("text").rlike("[0-9]{5}|[0-9] ?[(.]|@")).select("doc_id", F.substring("text", 1, most_chars).alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs).collect())
-    return SegmentField().fit(training_stretches(r["text"] for r in rows))
+def learned_field(docs: DataFrame, most_docs: int = 600, most_stretches: int = 1500) -> SegmentField:
+    """A field learned from stretches of whole texts, at most ``most_stretches`` of ``most_docs`` texts.
+
+    Both come first by hash among all texts with digits or @. Only hashes are compared at first, and
+    then only the chosen stretches, which are short, reach the driver.
+    """
+    likely = docs.select("text", F.xxhash64("doc_id", "text").alias("order")).where(F.col("text").rlike("[0-9]{5}|[0-9] ?[(.]|@"))
+    orders = [r["order"] for r in likely.select("order").distinct().orderBy("order").limit(most_docs).collect()]
+    if not orders:
+        return SegmentField()
+    chosen = (docs.select("text", F.xxhash64("doc_id", "text").alias("order")).where(F.col("order").isin(orders))
+              .dropDuplicates(["order"]).select("text"))
+
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(piece, [dict(zip(("kind", "start", "end"), s)) for s in sorted(inside)])
+                     for piece, _, _, inside in training_stretches(batch["text"])]
+            yield pd.DataFrame(found, columns=["piece", "inside"])
+
+    rows = (chosen.mapInPandas(stretches, "piece string, inside array<struct<kind:string,start:int,end:int>>")
+            .orderBy(F.xxhash64("piece"), "piece").limit(most_stretches).collect())
+    return SegmentField().fit([(r["piece"], 0, len(r["piece"]), {tuple(s) for s in r["inside"]}) for r in rows])
 
 
 def all_spans(text: str, field: SegmentField, base: list[Span]) -> list[Span]:
