@@ -101,6 +101,35 @@ def mean_interval(df: DataFrame, group: str, value: str, z: float = 1.96) -> Dat
                     F.when(F.col("n") >= 2, F.col("mean") + F.col("__half")).alias("upper")))
 
 
+def group_summaries(df: DataFrame, by: Sequence[str], columns: Sequence[str], k: float = 1.5, z: float = 1.96) -> DataFrame:
+    """For each group and column: the mean with its normal interval, and the box-plot figures.
+
+    Columns: ``by``, ``column``, ``n``, ``mean``, ``lower`` and ``upper`` (NULL for n < 2), ``q1``,
+    ``median``, ``q3``, the whiskers at the furthest values within ``k * IQR``, ``n_outliers``, the sample
+    ``deviation`` and whether the values vary. Missing values are skipped, and a column without any
+    has no row. There should be few groups, as for :func:`exact_quantiles`.
+    """
+    by = list(by)
+    quartiles = quantile_lookup(exact_quantiles(df, columns, [0.25, 0.5, 0.75], by=by), by=by)
+    rows = [(*group, column, q[0.25], q[0.5], q[0.75], q[0.25] - k * (q[0.75] - q[0.25]), q[0.75] + k * (q[0.75] - q[0.25]))
+            for (group, column), q in quartiles.items() if q[0.5] is not None]
+    types = dict(df.dtypes)
+    fences = df.sparkSession.createDataFrame(rows, ", ".join(
+        [*(f"`{b}` {types[b]}" for b in by), "column string", *(f"{c} double" for c in ("q1", "median", "q3", "lowest", "highest"))]))
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns))
+    values = df.select(*by, F.inline(pairs)).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"f.{c}")) for c in (*by, "column")]
+    value, inside = F.col("value"), F.col("value").between(F.col("lowest"), F.col("highest"))
+    summary = (values.alias("v").join(F.broadcast(fences).alias("f"), same)
+               .groupBy(*(f"v.{c}" for c in (*by, "column")), "q1", "median", "q3")
+               .agg(F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("deviation"),
+                    (F.min(value) < F.max(value)).alias("varies"), F.min(F.when(inside, value)).alias("whisker_low"),
+                    F.max(F.when(inside, value)).alias("whisker_high"), F.count_if(~inside).alias("n_outliers")))
+    half = F.when(F.col("n") >= 2, z * F.col("deviation") / F.sqrt("n"))
+    return summary.select(*by, "column", "n", "mean", (F.col("mean") - half).alias("lower"), (F.col("mean") + half).alias("upper"),
+                          "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers", "deviation", "varies")
+
+
 def scatter_bins(df: DataFrame, x: str, y: str, value: str, facet: str, bins: int = 100) -> DataFrame:
     """Counts and mean ``value`` per (facet, x bin, y bin) over equal-width bins of the full ranges."""
     r = df.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")).first()

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.operators import clustering as K
-from homelens.operators import features, regression
+from homelens.operators import chart_data, density, features, regression
 from homelens.operators.quantiles import exact_quantiles, quantile_lookup
+from homelens.operators.stat_tests import t_p_value
 from homelens.plans import housing
 from homelens.plans import presets as P
+from homelens.session import cached
 
 LOCATION = ["latitude", "longitude"]
 
@@ -59,6 +63,18 @@ def location_cluster_assign(spark: SparkSession, root: str) -> DataFrame:
                            K.distances(cols, centroids).alias("distances"))
 
 
+def density_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Areas of dense sales among the clean homes, with isolated homes as noise (null ``cluster``).
+
+    Unlike k-means this needs no number of clusters and follows areas of any shape. Distances are
+    measured on scaled latitude and longitude; an area is named by the smallest id of its core homes.
+    """
+    with cached(housing.clean_homes(spark, root).select(*P.KEYS, *LOCATION)) as homes:
+        placed = density.density_clusters(features.min_max_scale(homes, LOCATION), *_scaled(LOCATION), "id",
+                                          P.DENSITY_RADIUS, P.DENSITY_LEAST)
+    return placed.select(*P.KEYS, "is_core", "cluster")
+
+
 ELBOW_STARTS = 3
 PRESET_STARTS = 3
 
@@ -113,19 +129,20 @@ def elbow_choice(spark: SparkSession, root: str) -> DataFrame:
     return choose_k(kmeans_elbow(spark, root))
 
 
-def fit_presets(homes: DataFrame, starts: int = PRESET_STARTS) -> dict[str, K.Clustering]:
+def fit_presets(homes: DataFrame, starts: int = PRESET_STARTS,
+                presets: dict[str, tuple[list[str], int]] = P.CLUSTER_PRESETS) -> dict[str, K.Clustering]:
     """Each preset fitted at its chosen k on ``homes`` (scaled columns); all presets in one batch."""
     specs = [K.ModelSpec(preset, tuple(_scaled(cols)), k, P.KMEANS_SEED)
-             for preset, (cols, k) in P.CLUSTER_PRESETS.items()]
+             for preset, (cols, k) in presets.items()]
     return K.best_of_starts(homes, specs, P.KEYS, starts)
 
 
-def preset_labels(homes: DataFrame, fits: dict[str, K.Clustering]) -> DataFrame:
-    """Rows exploded to ``(preset, cluster, logerror)``: each row once per clustering."""
+def preset_labels(homes: DataFrame, fits: dict[str, K.Clustering], columns: Sequence[str] = ("logerror",)) -> DataFrame:
+    """Rows exploded to ``(preset, cluster, *columns)``: each row once per clustering."""
     labels = F.array(*[F.struct(F.lit(p).alias("preset"),
                                 K.nearest_cluster(c.columns, c.centroids).alias("cluster"))
                        for p, c in fits.items()])
-    return homes.select("logerror", F.explode(labels).alias("l")).select("l.preset", "l.cluster", "logerror")
+    return homes.select(*columns, F.explode(labels).alias("l")).select("l.preset", "l.cluster", *columns)
 
 
 def cluster_features(spark: SparkSession, root: str) -> DataFrame:
@@ -213,3 +230,25 @@ def cluster_error_profile(spark: SparkSession, root: str) -> DataFrame:
                                         "preset string, cluster int, median double")
     return (stats.join(F.broadcast(median_rows), on=["preset", "cluster"], how="left")
             .select("preset", F.col("cluster").cast("int"), "n", "mean", "median", "std", "min", "max"))
+
+
+def cluster_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the homes of every cluster are like, and whether their estimate error stands out.
+
+    The final and the draft presets are fitted on all clean homes. Each cluster has one row for the
+    estimate error and one for each model feature, in its own units: mean with interval and box-plot
+    figures. ``p_value`` tests the cluster's mean error against that of all homes.
+    """
+    presets = P.CLUSTER_PRESETS | P.DRAFT_PRESETS
+    columns = ["logerror", *P.MODEL_FEATURES]
+    homes = scaled_for_clustering(spark, root, sorted({c for cs, _ in presets.values() for c in cs}))
+    try:
+        fits = fit_presets(homes, presets=presets)
+        overall = homes.agg(F.avg("logerror")).first()[0]
+        with cached(preset_labels(homes, fits, columns)) as labelled:
+            report = chart_data.group_summaries(labelled, ["preset", "cluster"], columns)
+    finally:
+        homes.unpersist()
+    testable = (F.col("column") == "logerror") & F.col("varies")
+    statistic = F.when(testable, (F.col("mean") - F.lit(overall)) / (F.col("deviation") / F.sqrt("n")))
+    return report.withColumn("p_value", t_p_value(statistic, F.col("n") - 1)).drop("varies", "deviation")

@@ -118,9 +118,19 @@ CLUSTER_PRESETS = {
     "location": (["latitude", "longitude"], 4),
     "rooms": (["bedroomcnt", "bathroomcnt"], 4),
 }
+# Presets tried before the final ones were chosen.
+DRAFT_PRESETS = {
+    "type": (["bedroomcnt", "bathroomcnt", "age"], 5),
+    "size": (["calculatedfinishedsquarefeet", "acres", "taxrate"], 4),
+    "area": (["age", "calculatedfinishedsquarefeet", "structure_dollar_per_sqft"], 5),
+}
 KMEANS_SEED = 13
 ELBOW_K_RANGE = range(2, 20)
 
+# Areas of dense sales: how near neighbours are in scaled coordinates, and how many a core home has (itself included).
+DENSITY_RADIUS = 0.01
+DENSITY_LEAST = 5
+
 # Columns whose values are tested for an unusual estimate error.
 HOTSPOT_DIMENSIONS = ["fips", "regionidcity", "bathroomcnt", "bedroomcnt"]
 
