@@ -14,8 +14,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from homelens.llm import (components, decontamination, language_id, mixing, personal_data, quality, repeated_text, sharding,
+from homelens.llm import (decontamination, language_id, mixing, personal_data, quality, repeated_text, sharding,
                           simhash, token_counts, winnowing)
+from homelens.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, node string"
 WORDS = {"en": "the of and water stone river house light winter garden".split(),
