@@ -2,8 +2,8 @@
 
 Each streamed record is joined to its parcel's county (a static table: per parcel, the property
 record with the highest id decides) and counted toward its own sale month, however late it
-arrives. The aggregate state lives in Spark's checkpointed state store; each micro-batch's
-complete result (one row per county and month) is stored as a committed snapshot.
+arrives. The parcels' counties are stored once, beside the results. Totals and the ids that were
+counted live in a state store on disk, so memory doesn't grow with them; each micro-batch's complete result (one row per county and month) is stored as a committed snapshot.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homelens.functions.columns import nan_to_null
+from homelens.sources.files import cached_table
 from homelens.streaming import snapshots
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RESULT_SCHEMA = "fips int, month date, rows bigint, mean_logerror double"
 
 
@@ -39,12 +42,18 @@ def run_county_month_stream(spark: SparkSession, source: str, properties: DataFr
     snapshots.require_same_stream(spark, table_root, checkpoint)
     stream = (spark.readStream.schema("id bigint, parcelid bigint, logerror double, transactiondate date")
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    totals = county_month_totals(stream, parcel_counties(properties))
+    counties = cached_table(spark, f"{table_root.rstrip('/')}/parcel_counties", lambda: parcel_counties(properties))
+    totals = county_month_totals(stream, counties)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         snapshots.commit_version(batch.select("fips", "month", "rows", "mean_logerror"), table_root, batch_id)
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(store)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STORE)  # a stream keeps the settings that it was started with
+    try:
+        query = (totals.writeStream.outputMode("complete").foreachBatch(store)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return snapshots.read_current(spark, table_root, RESULT_SCHEMA)

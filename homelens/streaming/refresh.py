@@ -1,20 +1,21 @@
 """Keep the stored extract current as estimate-error records arrive, by merging per batch.
 
-Two keyed tables are kept as committed snapshots: each parcel's latest-date records, and the
+Two keyed tables are kept in buckets by parcel: each parcel's latest-date records, and the
 extract itself. For every batch only the parcels it touches are recomputed: their latest
 records are merged, their extract rows removed, and new extract rows built for them from the
-property records and lookups. Re-running a batch changes nothing, and the final extract equals
+property records and lookups. Buckets without such a parcel are neither read nor written. Re-running a batch changes nothing, and the final extract equals
 the one built from all records at once, whatever the batch sizes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homelens.plans import housing
+from homelens.session import cached
 from homelens.streaming import snapshots
-from homelens.streaming.latest import LATEST_SCHEMA, merge_latest
+from homelens.streaming.keyed_table import BUCKETS, KeyedTable
+from homelens.streaming.latest import LATEST_SCHEMA, dated_records, upsert_batch
 
 
 def _extract_schema(spark: SparkSession, root: str):
@@ -24,42 +25,37 @@ def _extract_schema(spark: SparkSession, root: str):
     return empty.schema
 
 
-def refresh_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                  latest_root: str, extract_root: str, extract_schema) -> None:
-    """Merge one batch of records into the latest-records table and the stored extract."""
-    if batch_id in snapshots.committed_versions(spark, extract_root):
+def refresh_batch(spark: SparkSession, root: str, latest: KeyedTable, extract: KeyedTable,
+                  batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of records into the latest-records table and the stored extract.
+
+    A run that stopped between the two tables finds the first one done and goes on with the second.
+    """
+    if extract.holds(batch_id):
         return
-    latest_before = snapshots.read_current(spark, latest_root, LATEST_SCHEMA, before=batch_id)
-    if batch_id in snapshots.committed_versions(spark, latest_root):
-        latest_after = spark.read.parquet(snapshots.version_path(latest_root, batch_id))
-    else:
-        snapshots.commit_version(merge_latest(latest_before, batch), latest_root, batch_id)
-        latest_after = spark.read.parquet(snapshots.version_path(latest_root, batch_id))
-    touched = (batch.filter(F.col("parcelid").isNotNull() & F.col("transactiondate").isNotNull())
-               .select("parcelid").distinct())
-    extract_before = snapshots.read_current(spark, extract_root, extract_schema, before=batch_id)
-    kept = extract_before.join(touched, on="parcelid", how="left_anti")
-    latest_touched = (latest_after.join(touched, on="parcelid", how="left_semi")
-                      .withColumnRenamed("id", "prediction_id"))
-    rebuilt = housing.extract_from(housing.located_properties(spark, root), latest_touched,
-                                   housing.lookup_tables(spark, root))
-    snapshots.commit_version(kept.unionByName(rebuilt), extract_root, batch_id)
+    with cached(dated_records(batch)) as records:
+        upsert_batch(latest, records, batch_id)
+        buckets, parcels = extract.touched_by(records), records.select("parcelid").distinct()
+        newest = latest.read(buckets, before=batch_id + 1).join(parcels, on="parcelid", how="left_semi")
+        rebuilt = housing.extract_from(housing.located_properties(spark, root), newest.withColumnRenamed("id", "prediction_id"),
+                                       housing.lookup_tables(spark, root))
+        kept = extract.read(buckets, before=batch_id).join(parcels, on="parcelid", how="left_anti")
+        extract.replace(buckets, kept.unionByName(rebuilt), batch_id)
 
 
 def run_extract_refresh(spark: SparkSession, root: str, source: str, state_root: str, checkpoint: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 1, buckets: int = BUCKETS) -> DataFrame:
     """Stream record files under ``source`` and keep the extract under ``state_root`` current."""
-    latest_root = f"{state_root.rstrip('/')}/latest"
-    extract_root = f"{state_root.rstrip('/')}/extract"
-    snapshots.require_same_stream(spark, latest_root, checkpoint)
-    schema = _extract_schema(spark, root)
+    latest = KeyedTable(spark, f"{state_root.rstrip('/')}/latest", LATEST_SCHEMA, "parcelid", buckets)
+    extract = KeyedTable(spark, f"{state_root.rstrip('/')}/extract", _extract_schema(spark, root), "parcelid", buckets)
+    snapshots.require_same_stream(spark, latest.root, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, root, batch, batch_id, latest_root, extract_root, schema)
+        refresh_batch(spark, root, latest, extract, batch, batch_id)
 
     stream = (spark.readStream.schema("id bigint, parcelid bigint, logerror double, transactiondate date")
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))
     query = (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return snapshots.read_current(spark, extract_root, schema)
+    return extract.read()
