@@ -129,6 +129,28 @@ def rejected_homes(spark: SparkSession, root: str) -> DataFrame:
     return checked.filter(F.size("reasons") > 0).select(*P.KEYS, "parcelid", "reasons")
 
 
+def lost_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded sale that never reaches the extract, with all the reasons that apply.
+
+    Sales and properties meet only through one row per parcel, so neither a parcel with very many
+    sales nor one with many property records multiplies the rows.
+    """
+    sales = read_table(spark, root, "predictions_2017")
+    latest = sales.groupBy("parcelid").agg(F.max("transactiondate").alias("latest"))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    parcels = read_table(spark, root, "properties_2017").groupBy("parcelid").agg(F.max(located).alias("located"))
+    rules = {
+        "no_parcel": F.col("parcelid").isNull(),
+        "no_date": F.col("transactiondate").isNull(),
+        "superseded": F.col("transactiondate") < F.col("latest"),
+        "unknown_parcel": F.col("parcelid").isNotNull() & F.col("located").isNull(),
+        "no_location": ~F.col("located"),
+    }
+    reasons = F.filter(F.array(*(F.when(broken, F.lit(name)) for name, broken in rules.items())), lambda name: name.isNotNull())
+    traced = sales.join(latest, on="parcelid", how="left").join(parcels, on="parcelid", how="left").withColumn("reasons", reasons)
+    return traced.where(F.size("reasons") > 0).select("id", "parcelid", "transactiondate", "logerror", "reasons")
+
+
 def unsold_homes(spark: SparkSession, root: str) -> DataFrame:
     """Property records that pass every cleaning rule and whose parcel has no sale on record."""
     sold = read_predictions(spark, root).select("parcelid").distinct()

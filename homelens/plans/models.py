@@ -4,14 +4,15 @@ feature selection, scoring and the model leaderboard."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 import numpy as np
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homelens.functions.columns import numeric_columns
-from homelens.operators import features, regression
+from homelens.operators import cleaning, features, regression, validation
 from homelens.operators.clustering import assign, fit_kmeans, refine
 from homelens.operators.quantiles import exact_quantiles
 from homelens.plans import housing
@@ -201,6 +202,65 @@ def monthly_backtest(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "month date, n_train bigint, n bigint, baseline_rmse double, linear_rmse double")
 
 
+def _linear(products: np.ndarray, names: list[str]) -> regression.LinearFit:
+    return regression.least_squares(regression.moments_of(products, names))
+
+
+def _lasso(products: np.ndarray, names: list[str]) -> regression.LinearFit:
+    return regression.lasso_unit_norm(regression.moments_of(products, names), P.LASSO_ALPHA)
+
+
+def _ridge(products: np.ndarray, names: list[str]) -> regression.LinearFit:
+    return regression.ridge(regression.moments_of(products, names), P.RIDGE_ALPHA)
+
+
+def _refitted_survivors(products: np.ndarray, names: list[str]) -> regression.LinearFit:
+    m = regression.moments_of(products, names)
+    return regression.least_squares(m.subset(regression.recursive_elimination(m, P.RFE_REFIT_KEEP)[1]))
+
+
+def _fold() -> Column:
+    """All sales of a parcel share a fold, so no model is tested on a home that it has seen."""
+    return F.pmod(F.col("parcelid"), F.lit(P.FOLDS)).cast("int")
+
+
+def model_cross_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether any regression model beats the mean on parcels that it has never seen: errors per fold."""
+    models = {"baseline": validation.mean_only, "linear": _linear, "lasso": _lasso, "ridge": _ridge, "rfe": _refitted_survivors}
+    with cached(housing.clean_homes(spark, root).withColumn("fold", _fold())) as homes:
+        errors = validation.fold_errors(homes, P.MODEL_FEATURES, "logerror", "fold", models)
+        curved = validation.fold_errors(homes, P.POLYNOMIAL_INPUTS, "logerror", "fold", {"polynomial": validation.with_bias_term},
+                                        polynomial=True)
+    rows = [(model, fold, found["n"], found[model]) for table in (errors, curved) for (fold,), found in table.items()
+            for model in found if model != "n"]
+    return spark.createDataFrame(rows, "model string, fold int, n bigint, rmse double")
+
+
+def outlier_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What outliers cost: errors on unseen parcels once homes with extreme values are removed.
+
+    Outliers lie above the upper fence of a feature. They are removed for one feature at a time, and for
+    ``any`` of them. Each home counts toward every removal that spares it.
+    """
+    names = P.MODEL_FEATURES
+    with cached(housing.clean_homes(spark, root).select(_fold().alias("fold"), *names, "logerror")) as homes:
+        fences = cleaning.upper_fences(homes, names, P.FENCE_K)
+        extreme = {c: F.lit(False) if fences[c] is None else F.col(c) > fences[c] for c in names}
+        extreme = {"none": F.lit(False), **extreme, "any": reduce(or_, extreme.values())}
+        sparing = F.filter(F.array(*(F.when(~out, F.lit(name)) for name, out in extreme.items())), lambda name: name.isNotNull())
+        total = homes.count()
+        errors = validation.fold_errors(homes.withColumn("removed", F.explode(sparing)), names, "logerror", "fold",
+                                        {"baseline": validation.mean_only, "linear": _linear}, by="removed")
+    rows = []
+    for removed in extreme:
+        folds = [found for (name, _), found in errors.items() if name == removed]
+        left = sum(found["n"] for found in folds)
+        overall = [None if len(folds) < 2 else float(np.sqrt(sum(f["n"] * f[model] ** 2 for f in folds) / left))
+                   for model in ("baseline", "linear")]
+        rows.append((removed, total - left, left, *overall))
+    return spark.createDataFrame(rows, "removed string, n_removed bigint, n bigint, baseline_rmse double, linear_rmse double")
+
+
 def score_unsold_homes(spark: SparkSession, root: str) -> DataFrame:
     """Predicted estimate error of every clean home without a recorded sale.
 

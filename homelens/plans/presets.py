@@ -102,6 +102,9 @@ MODEL_FEATURES = [
     "taxrate", "acres", "structure_dollar_per_sqft", "land_dollar_per_sqft", "bed_bath_ratio",
 ]
 
+# Parts into which parcels are dealt for cross-validation.
+FOLDS = 10
+
 # Inputs of the degree-2 expansion.
 POLYNOMIAL_INPUTS = ["calculatedfinishedsquarefeet", "fips", "latitude", "longitude"]
 
@@ -153,3 +156,6 @@ RIDGE_ALPHA = 0.1
 RFE_KEEP = 5
 RFE_REFIT_KEEP = 4
 K_BEST = 5
+
+# Columns cut at their quartiles to tell kinds of homes apart: (band, column).
+SEGMENT_BANDS = [("age_band", "age"), ("value_band", "taxvaluedollarcnt"), ("size_band", "calculatedfinishedsquarefeet")]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homelens.functions.columns import numeric_columns
+from homelens.functions.columns import numeric_columns, safe_divide
 from homelens.operators import cleaning, features, profiling, relational
-from homelens.operators.quantiles import approx_quantiles
+from homelens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_lookup
 from homelens.plans import housing
 from homelens.plans import presets as P
 from homelens.session import cached
@@ -144,3 +144,19 @@ def target_correlations(spark: SparkSession, root: str) -> DataFrame:
                       for i, c in enumerate(cols)]).first()
     rows = [(c, row[f"r{i}"]) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "column_name string, r double")
+
+
+def home_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of homes the estimate gets wrong: by county, age, tax value and size, in every combination.
+
+    Each measurement is cut at its quartiles (a value on a border belongs to the lower band). A column that
+    a subtotal sums over is null.
+    """
+    columns = [c for _, c in P.SEGMENT_BANDS]
+    with cached(housing.clean_homes(spark, root)) as homes:
+        quartiles = quantile_lookup(exact_quantiles(homes, columns, [0.25, 0.5, 0.75]))
+    above = {band: sum((F.col(c) > F.lit(cut)).cast("int") for cut in quartiles[(), c].values()) for band, c in P.SEGMENT_BANDS}
+    banded = homes.withColumns({band: count + 1 for band, count in above.items()})
+    return banded.cube("fips", *above).agg(
+        F.count("*").alias("n"), F.avg("logerror").alias("mean_logerror"), F.avg(F.abs("logerror")).alias("mean_abs_error"),
+        F.avg("taxrate").alias("mean_taxrate"), safe_divide(F.sum("taxamount"), F.sum("calculatedfinishedsquarefeet")).alias("tax_per_sqft"))
