@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 _MIN_ACCURACY = 10_000
 # Ranges into which one pass divides the surroundings of a rank; no more values are ever listed.
 RANGES = 512
+# Rows that a task counts at a time.
+BLOCK_ROWS = 200_000
 _LEAST, _MOST = -(1 << 63), (1 << 63) - 1
 
 
@@ -84,21 +86,33 @@ class _Span:
         return np.array(range(self.low + width, self.high + 1, width), dtype=np.int64)
 
 
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in blocks of about ``BLOCK_ROWS``: what a block costs hardly depends on its rows."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BLOCK_ROWS:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def _counted(df: DataFrame, columns: Sequence[str], spans: dict[tuple[int, int], list[_Span]]) -> dict[tuple, list[tuple]]:
     """For each (group, column, span), its ranges as sorted (lowest code, highest code, count)."""
     edges = {key: [None if s.listed else s.edges() for s in own] for key, own in spans.items()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[tuple, pd.DataFrame] = {}
-        for batch in batches:
+        for batch in _blocks(batches):
             for group, part in batch.groupby("group"):
                 for c in range(len(columns)):
                     if (group, c) not in spans:
                         continue
                     values = part[f"v{c}"].to_numpy(dtype=float)
-                    codes = np.sort(_codes(values[~np.isnan(values)]))
+                    codes = _codes(values[~np.isnan(values)])
                     for k, (span, inner) in enumerate(zip(spans[group, c], edges[group, c])):
-                        inside = codes[np.searchsorted(codes, span.low):np.searchsorted(codes, span.high, side="right")]
+                        inside = np.sort(codes[(codes >= span.low) & (codes <= span.high)])
                         if not len(inside):
                             continue
                         if span.listed:

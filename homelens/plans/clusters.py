@@ -246,7 +246,8 @@ def cluster_report(spark: SparkSession, root: str) -> DataFrame:
         fits = fit_presets(homes, presets=presets)
         overall = homes.agg(F.avg("logerror")).first()[0]
         with cached(preset_labels(homes, fits, columns)) as labelled:
-            report = chart_data.group_summaries(labelled, ["preset", "cluster"], columns)
+            summaries = chart_data.group_summaries(labelled, ["preset", "cluster"], columns)
+            report = spark.createDataFrame(summaries.collect(), summaries.schema)  # one row for each cluster and column
     finally:
         homes.unpersist()
     testable = (F.col("column") == "logerror") & F.col("varies")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homelens.functions.columns import nan_to_null
-from homelens.operators import profiling
+from homelens.operators import profiling, quantiles
 from homelens.operators.quantiles import approx_quantiles, exact_quantiles, quantile_lookup
 
 ROWS = [
@@ -182,3 +182,10 @@ def test_exact_quantiles_of_difficult_values(spark):
     assert set(got[(9,), "wide"].values()) == {4.0} and set(got[(9,), "close"].values()) == {None}
     assert {v for (_, c), q in got.items() if c == "empty" for v in q.values()} == {None}
     assert {r["value"] for r in exact_quantiles(df.limit(0), ["wide"], probs)} == {None}
+
+
+def test_values_are_counted_in_large_blocks():
+    batches = [pd.DataFrame({"v0": np.arange(k, k + 10_000)}) for k in range(0, 450_000, 10_000)]
+    blocks = list(quantiles._blocks(iter(batches)))
+    assert [len(b) for b in blocks] == [200_000, 200_000, 50_000]
+    assert (pd.concat(blocks)["v0"].to_numpy() == np.arange(450_000)).all()
