@@ -16,13 +16,17 @@ from homelens.plans import presets as P
 from homelens.session import cached
 
 LOCATION = ["latitude", "longitude"]
+# What the clustering jobs read of a home, beside its keys.
+CLUSTER_INPUTS = ["logerror", *P.MODEL_FEATURES]
 
 
 def scaled_for_clustering(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Clean homes with ``<col>_scaled`` min-max columns fitted over all rows; persisted for the
-    fits (the caller unpersists)."""
-    homes = housing.clean_homes(spark, root)
-    return features.min_max_scale(homes, columns).persist()
+    fits (the caller unpersists). The homes are built once, both for the ranges and for the scaling."""
+    with cached(housing.clean_homes(spark, root).select(*P.KEYS, *CLUSTER_INPUTS)) as homes:
+        scaled = features.min_max_scale(homes, columns).persist()
+        scaled.count()
+    return scaled
 
 
 def _scaled(columns: list[str]) -> list[str]:

@@ -61,6 +61,23 @@ def test_elbow_and_its_choice(spark, odd_dir, monkeypatch):
         assert r["k"] == 3 + int(np.argmax(bends)) and r["bend"] == pytest.approx(bends.max())
 
 
+def test_homes_are_built_once_for_all_fits(spark, odd_dir, monkeypatch):
+    """The ranges and the scaled columns come from one run of the cleaning job."""
+    runs, built = spark.sparkContext.accumulator(0), clusters.housing.clean_homes
+
+    @F.udf("double")
+    def counted(value):
+        runs.add(1)
+        return value
+
+    counted = counted.asNondeterministic()
+    monkeypatch.setattr(clusters.housing, "clean_homes", lambda *a: built(*a).withColumn("latitude", counted("latitude")))
+    homes = clusters.scaled_for_clustering(spark, odd_dir, clusters.LOCATION)
+    rows = homes.count()
+    homes.unpersist()
+    assert runs.value == rows > 0
+
+
 def test_cluster_features_mark_the_nearest_centroid(spark, odd_dir):
     rows = clusters.cluster_features(spark, odd_dir).toPandas()
     for preset, (_, k) in P.CLUSTER_PRESETS.items():
