@@ -42,12 +42,12 @@ def location_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """k-means (k 4, seed 13) on scaled latitude and longitude: each cluster's centroid, size and SSE."""
     homes = scaled_for_clustering(spark, root, LOCATION)
     try:
-        clustering = fit_location(homes)
+        summary = K.cluster_summary(homes, fit_location(homes)).select(
+            "cluster", F.col("centroid")[0].alias("centroid_latitude"), F.col("centroid")[1].alias("centroid_longitude"), "size", "sse")
+        rows = summary.collect()  # one for each cluster
     finally:
         homes.unpersist()
-    summary = K.cluster_summary(homes, clustering)
-    return summary.select("cluster", F.col("centroid")[0].alias("centroid_latitude"),
-                          F.col("centroid")[1].alias("centroid_longitude"), "size", "sse")
+    return spark.createDataFrame(rows, summary.schema)
 
 
 def location_cluster_assign(spark: SparkSession, root: str) -> DataFrame:

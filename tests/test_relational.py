@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from homelens.operators import relational
+from homelens.plans import housing
 from homelens.plans import presets as P
 from homelens.plans.housing import extract_from
 
@@ -77,3 +79,9 @@ def test_first_rows_orders_by_key(spark):
     df = spark.createDataFrame([(3, 1), (1, 2), (1, 1), (2, 9)], "a int, b int")
     got = [(r["a"], r["b"]) for r in relational.first_rows(df, ["a", "b"], 3).collect()]
     assert got == [(1, 1), (1, 2), (2, 9)]
+
+
+def test_cleaning_rules_reach_the_scan(spark, odd_dir):
+    """Homes that fail a rule are dropped before anything is shuffled."""
+    plan = housing.clean_homes(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter [^\n]*propertylandusetypeid#\d+ IN", plan[plan.index("Join Inner"):])
