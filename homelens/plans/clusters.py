@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from homelens.operators.quantiles import exact_quantiles, quantile_lookup
 from homelens.operators.stat_tests import t_p_value
 from homelens.plans import housing
 from homelens.plans import presets as P
-from homelens.session import cached
+from homelens.session import cached, scratch_path
+from homelens.sources.files import write_and_read
 
 LOCATION = ["latitude", "longitude"]
 # What the clustering jobs read of a home, beside its keys.
@@ -51,20 +53,25 @@ def location_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def location_cluster_assign(spark: SparkSession, root: str) -> DataFrame:
-    """Every clean home with its nearest location centroid, that centroid, and all its distances."""
+    """Every clean home with its nearest location centroid, that centroid, and all its distances.
+
+    The labelled homes are stored under the session's checkpoint folder and read back, so that they
+    needn't be built a second time after the fit.
+    """
+    cols = _scaled(LOCATION)
     homes = scaled_for_clustering(spark, root, LOCATION)
     try:
         clustering = fit_location(homes)
+        centroids = clustering.centroids
+        labelled = K.assign(homes, clustering, "cluster")
+        lat = F.element_at(F.array(*[F.lit(c[0]) for c in centroids]), F.col("cluster") + 1)
+        lon = F.element_at(F.array(*[F.lit(c[1]) for c in centroids]), F.col("cluster") + 1)
+        placed = labelled.select("id", "prediction_id", *cols, F.col("cluster").cast("int"),
+                                 lat.alias("centroid_latitude"), lon.alias("centroid_longitude"),
+                                 K.distances(cols, centroids).alias("distances"))
+        return write_and_read(placed, scratch_path(spark, f"located_homes_{uuid.uuid4().hex}"))
     finally:
         homes.unpersist()
-    cols = _scaled(LOCATION)
-    centroids = clustering.centroids
-    labelled = K.assign(homes, clustering, "cluster")
-    lat = F.element_at(F.array(*[F.lit(c[0]) for c in centroids]), F.col("cluster") + 1)
-    lon = F.element_at(F.array(*[F.lit(c[1]) for c in centroids]), F.col("cluster") + 1)
-    return labelled.select("id", "prediction_id", *cols, F.col("cluster").cast("int"),
-                           lat.alias("centroid_latitude"), lon.alias("centroid_longitude"),
-                           K.distances(cols, centroids).alias("distances"))
 
 
 def density_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,12 @@ def test_homes_are_built_once_for_all_fits(spark, odd_dir, monkeypatch):
     assert runs.value == rows > 0
 
 
+def test_homes_are_not_built_again_after_the_location_fit(spark, odd_dir):
+    for job in (clusters.location_kmeans, clusters.location_cluster_assign):
+        plan = job(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "properties_2017" not in plan and "Exchange" not in plan
+
+
 def test_cluster_features_mark_the_nearest_centroid(spark, odd_dir):
     rows = clusters.cluster_features(spark, odd_dir).toPandas()
     for preset, (_, k) in P.CLUSTER_PRESETS.items():
