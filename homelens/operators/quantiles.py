@@ -103,8 +103,8 @@ def _counted(df: DataFrame, columns: Sequence[str], spans: dict[tuple[int, int],
     edges = {key: [None if s.listed else s.edges() for s in own] for key, own in spans.items()}
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple, pd.DataFrame] = {}
         for batch in _blocks(batches):
+            parts = []
             for group, part in batch.groupby("group"):
                 for c in range(len(columns)):
                     if (group, c) not in spans:
@@ -123,13 +123,9 @@ def _counted(df: DataFrame, columns: Sequence[str], spans: dict[tuple[int, int],
                             place = np.flatnonzero(np.diff(np.append(cuts, len(inside))))
                             start = cuts[place]
                         end = np.append(start[1:], len(inside))
-                        found = pd.DataFrame({"place": place, "n": end - start, "low": inside[start], "high": inside[end - 1]})
-                        key = (group, c, k)
-                        if key in sums:
-                            found = pd.concat([sums[key], found]).groupby("place", as_index=False).agg({"n": "sum", "low": "min", "high": "max"})
-                        sums[key] = found
-        for (group, c, k), found in sums.items():
-            yield found.assign(group=group, c=c, k=k)[["group", "c", "k", "place", "n", "low", "high"]]
+                        parts.append(np.stack([*np.broadcast_arrays(group, c, k, place), end - start, inside[start], inside[end - 1]]))
+            if parts:  # one frame for all, since each frame costs more than its rows
+                yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["group", "c", "k", "place", "n", "low", "high"])
 
     counts = (df.mapInPandas(count, "group long, c int, k int, place long, n long, low long, high long")
               .groupBy("group", "c", "k", "place").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))

@@ -189,3 +189,22 @@ def test_values_are_counted_in_large_blocks():
     blocks = list(quantiles._blocks(iter(batches)))
     assert [len(b) for b in blocks] == [200_000, 200_000, 50_000]
     assert (pd.concat(blocks)["v0"].to_numpy() == np.arange(450_000)).all()
+
+
+def test_counts_of_many_groups_leave_a_task_together(spark, monkeypatch):
+    """40 groups and 3 columns: each counting task hands over one frame, not one for each group and column."""
+    frames = spark.sparkContext.accumulator(0)
+
+    def watched(df, count, schema):
+        def run(batches):
+            for frame in count(batches):
+                frames.add(1)
+                yield frame
+        return map_in_pandas(df, run, schema)
+
+    df = spark.range(4000, numPartitions=1).selectExpr("id % 40 g", "id * 0.5D a", "id * id * 1.0D b", "sqrt(id) c")
+    map_in_pandas = type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", watched)
+    medians = quantile_lookup(exact_quantiles(df, ["a", "b", "c"], [0.5], by=["g"]), by=["g"])
+    assert 0 < frames.value < 40
+    assert medians[(7,), "a"][0.5] == pytest.approx(np.median(np.arange(7, 4000, 40) * 0.5))
