@@ -25,6 +25,8 @@ BLOCK = 512
 BLANK, UNSEEN = 1, 0  # symbols of everything that isn't a letter, and of letters that no sample has
 # Texts are parsed so many (block, language) pairs at a time.
 PAIRS = 1 << 20
+# Texts are encoded in groups of about so many characters, so that many long ones at once take little memory.
+GROUP = 1 << 21
 
 
 class Transitions:
@@ -132,7 +134,9 @@ class CrossParser:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The best language of each text, and by what share it beats the next one."""
-        cost = self.costs(texts)
+        group = np.cumsum([len(t or "") for t in texts]) // GROUP
+        groups = np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1)
+        cost = np.concatenate([self.costs([texts[i] for i in some]) for some in groups])
         known = ~np.isnan(cost[:, 0])
         best = np.where(known, np.argmin(np.where(known[:, None], cost, 0), axis=1), 0)
         ranked = np.sort(cost, axis=1)

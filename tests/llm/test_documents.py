@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -284,6 +285,19 @@ def test_every_language_is_learned(spark):
     assert language_id.CrossParser(tuple(samples), tuple(samples.values())).predict(texts)[0] == list(words)
 
 
+def test_many_long_texts_take_little_memory_at_once():
+    parser = language_id.CrossParser(("de", "en"), (sentence(1, "de"), sentence(1, "en")))
+    texts = [sentence(k, lang) * 250 for k in range(2, 50) for lang in ("de", "en")] + [None, ""]
+    alone = [parser.predict([t]) for t in texts[:2] + texts[-2:]]
+    tracemalloc.start()
+    names, score = parser.predict(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(t or "") for t in texts) > 8_000_000 and peak < 40_000_000
+    assert [n for n, _ in alone] == [[n] for n in names[:2] + names[-2:]]
+    assert [s[0] for _, s in alone] == [*score[:2], *score[-2:]]
+
+
 # Decontamination
 
 def test_leaks_within_the_edit_budget(spark, odd, empty):
