@@ -48,6 +48,12 @@ class KeyedTable:
     def holds(self, batch_id: int) -> bool:
         return batch_id in committed_versions(self.spark, self.root)
 
+    def stored_by(self, batch_id: int) -> list[int]:
+        """The buckets that the batch ``batch_id`` has stored."""
+        fs, folder = _fs(self.spark, version_path(self.root, batch_id))
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{self.folder}="))
+
     def _newest(self, before: int | None) -> dict[int, str]:
         """Where the newest content of each bucket lies."""
         found: dict[int, str] = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -12,6 +13,7 @@ from homelens.plans import housing
 from homelens.sources.tables import read_table, table_path
 from homelens.streaming.county_month import run_county_month_stream
 from homelens.streaming.keyed_table import KeyedTable
+from homelens.streaming.latest import LATEST_SCHEMA
 from homelens.streaming.refresh import run_extract_refresh
 
 
@@ -55,6 +57,20 @@ def test_refreshed_extract_equals_the_whole_one_also_after_a_stop(spark, odd_dir
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_a_batch_stores_only_the_rows_that_it_changes(spark, odd_dir, tmp_path):
+    source, state, checkpoint = (str(tmp_path / d) for d in ("source", "state", "checkpoint"))
+    record_files(spark, odd_dir, source, 0, 1, 1)
+    first = run_extract_refresh(spark, odd_dir, source, state, checkpoint, buckets=4)
+    before, old = first.count(), first.orderBy("id", "prediction_id").first()
+    # A later correction of one record, made up for the test.
+    corrected = (old["prediction_id"], old["parcelid"], 0.5, date(2030, 1, 1))
+    spark.createDataFrame([corrected], LATEST_SCHEMA).write.mode("append").parquet(source)
+    rows = run_extract_refresh(spark, odd_dir, source, state, checkpoint, buckets=4).where(F.col("parcelid") == old["parcelid"])
+    new = [(r["prediction_id"], r["parcelid"], r["logerror"], r["transactiondate"]) for r in rows.collect()]
+    assert new and set(new) == {corrected}
+    assert spark.read.parquet(f"{state}/extract/v_*").count() == before + len(new)
+
+
 def test_county_month_stream_equals_pandas(spark, odd_dir, tmp_path):
     source, table, checkpoint = (str(tmp_path / d) for d in ("source", "table", "checkpoint"))
     properties = read_table(spark, odd_dir, "properties_2017")
