@@ -209,7 +209,7 @@ def cluster_feature_lift(spark: SparkSession, root: str) -> DataFrame:
     """
     from homelens.plans.models import split_and_scale
 
-    frame = split_and_scale(spark, root)
+    frame = split_and_scale(spark, root, measurements=P.MODEL_FEATURES)
     fits = fit_presets(frame.filter(F.col("split") == "train"))
     sets = {preset: [f"{preset}_cluster_{i}" for i in range(c.k)] for preset, c in fits.items()}
     labelled = frame.withColumns({f"{preset}_cluster": K.nearest_cluster(c.columns, c.centroids) for preset, c in fits.items()})
@@ -227,7 +227,8 @@ def cluster_error_profile(spark: SparkSession, root: str) -> DataFrame:
     """
     from homelens.plans.models import split_and_scale
 
-    train = split_and_scale(spark, root).filter(F.col("split") == "train")
+    measured = sorted({c for cs, _ in P.CLUSTER_PRESETS.values() for c in cs})
+    train = split_and_scale(spark, root, measurements=measured).filter(F.col("split") == "train")
     fits = fit_presets(train)
     labels = preset_labels(train, fits)
     stats = labels.groupBy("preset", "cluster").agg(

@@ -68,3 +68,8 @@ def test_segment_subset(spark):
     out = C.segment_subset(df, "LA", 1, drop=["Orange"])
     assert out.columns == ["id", "LA"] and out.count() == 1
     assert out.filter(F.col("id") == 1).count() == 1
+
+
+def test_complete_rows_have_neither_null_nor_nan(spark):
+    rows = spark.createDataFrame([(1, 1.0, "a"), (2, float("nan"), "b"), (3, None, "c"), (4, 4.0, None), (None, 5.0, "e")], "k int, x double, t string")
+    assert [r["k"] for r in C.complete_rows(rows).collect()] == [1]

@@ -93,3 +93,25 @@ def test_cluster_features_mark_the_nearest_centroid(spark, odd_dir):
     assert (centroids.nunique() == 1).all(axis=None)
     train = rows[rows["split"] == "train"].groupby("location_cluster")
     assert train["latitude_scaled"].mean().to_numpy() == pytest.approx(centroids.first()["centroid_latitude"].to_numpy(), abs=1e-9)
+
+
+def test_a_split_of_some_measurements_has_the_same_rows(spark, odd_dir):
+    names = ["age", "taxrate"]
+    some = split_and_scale(spark, odd_dir, measurements=names)
+    assert some.columns == [*P.UNSCALED_COLUMNS, *names, "split", *(f"{c}_scaled" for c in [*names, "logerror"])]
+    whole = split_and_scale(spark, odd_dir).select(*some.columns)
+    assert some.count() > 0 and sorted(some.collect()) == sorted(whole.collect())
+
+
+def test_homes_are_shuffled_with_finished_features_only(spark, odd_dir):
+    """What a feature is made of, or only tested, stays where the homes are read."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")  # only the lookups are smaller
+    try:
+        homes = clusters.housing.clean_homes(spark, odd_dir).select(*P.KEYS, "logerror", "taxrate")
+        plan = spark._jvm.PythonSQLUtils.explainString(homes._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = [part for part in plan.split("\n\n") if "Exchange\n" in part and "Broadcast" not in part]
+    assert any("taxrate#" in part for part in shuffled)
+    assert not any(f"{c}#" in part for part in shuffled for c in ("taxamount", "taxvaluedollarcnt", "roomcnt", "yearbuilt"))
