@@ -87,3 +87,13 @@ def test_county_month_stream_equals_pandas(spark, odd_dir, tmp_path):
     got = {(r["fips"], r["month"]): (r["rows"], r["mean_logerror"]) for r in result.collect()}
     assert set(got) == set(expected)
     assert all(got[key] == pytest.approx(expected[key]) for key in got)
+
+
+def test_county_month_stream_divides_its_state_into_few_parts(spark, odd_dir, tmp_path):
+    source, table, checkpoint = (str(tmp_path / d) for d in ("source", "table", "checkpoint"))
+    record_files(spark, odd_dir, source, 0, 1, 1)
+    properties, before = read_table(spark, odd_dir, "properties_2017"), dict(spark.conf.getAll)
+    run_county_month_stream(spark, source, properties, table, checkpoint, state_parts=3)
+    assert dict(spark.conf.getAll) == before
+    for operator in ("0", "1"):
+        assert sorted(d for d in os.listdir(f"{checkpoint}/state/{operator}") if d.isdigit()) == ["0", "1", "2"]
